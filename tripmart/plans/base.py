@@ -221,40 +221,49 @@ class Warehouse:
 
     # ------------------------------------------------------------------ endpoints and facts
 
-    def endpoints_of(self, clean: DataFrame) -> DataFrame:
-        """Two rows per kept trip, each end resolved to a location.
+    def with_locations(self, clean: DataFrame) -> DataFrame:
+        """Add ``i_``/``f_`` ``location_id`` and ``kind`` for both ends of each trip.
 
         A stand in range wins and gives its own location (and parish); else the
-        containing zone's parish location; else OUTSIDE.
+        containing zone's parish location; else OUTSIDE. Both lookups are small
+        broadcast tables, so trips are not shuffled.
         """
-        side = F.explode(F.array(
-            F.struct(F.lit("initial").alias("side"), F.col("initial_point").alias("point"),
-                     F.col("i_zone_id").alias("zone_id"), F.col("i_stand_id").alias("stand_id"),
-                     F.col("i_stand_distance_m").alias("stand_distance_m"),
-                     F.col("i_n_in_range").alias("n_in_range"),
-                     F.col("i_on_border").alias("on_border")),
-            F.struct(F.lit("final").alias("side"), F.col("final_point").alias("point"),
-                     F.col("f_zone_id").alias("zone_id"), F.col("f_stand_id").alias("stand_id"),
-                     F.col("f_stand_distance_m").alias("stand_distance_m"),
-                     F.col("f_n_in_range").alias("n_in_range"),
-                     F.col("f_on_border").alias("on_border")),
-        )).alias("e")
-        ends = clean.select(
+        t = clean
+        for p in ("i_", "f_"):
+            t = t.join(
+                self.stand_locations.withColumnRenamed("stand_id", f"{p}stand_id")
+                .withColumnRenamed("stand_location_id", f"{p}sloc"),
+                f"{p}stand_id", "left",
+            ).join(
+                self.zone_locations.withColumnRenamed("zone_id", f"{p}zone_id")
+                .withColumnRenamed("zone_location_id", f"{p}zloc"),
+                f"{p}zone_id", "left",
+            )
+            kind = (
+                F.when(F.col(f"{p}stand_id").isNotNull(), F.lit("stand"))
+                .when(F.col(f"{p}zone_id").isNotNull(), F.lit("parish"))
+                .otherwise(F.lit("outside"))
+            )
+            loc = F.coalesce(f"{p}sloc", f"{p}zloc", F.lit(OUTSIDE_LOCATION_ID)).cast("long")
+            t = t.withColumns({f"{p}location_id": loc, f"{p}kind": kind}).drop(f"{p}sloc", f"{p}zloc")
+        return t
+
+    def endpoints_of(self, clean: DataFrame) -> DataFrame:
+        """Two rows per kept trip, side 'initial' and 'final', each with its location."""
+        fields = ["zone_id", "stand_id", "stand_distance_m", "n_in_range", "on_border",
+                  "location_id", "kind"]
+
+        def end(side, p, point):
+            return F.struct(F.lit(side).alias("side"), F.col(point).alias("point"),
+                            *[F.col(p + f).alias(f) for f in fields])
+
+        t = self.with_locations(clean)
+        side = F.explode(F.array(end("initial", "i_", "initial_point"),
+                                 end("final", "f_", "final_point"))).alias("e")
+        return t.select(
             "trip_id", "license", "initial_ts", "final_ts", "pickup_local_s", "time_id",
             "duration", "distance_m", "distance_whole", side,
         ).select("*", "e.*").drop("e")
-        ends = ends.join(self.stand_locations, "stand_id", "left").join(
-            self.zone_locations, "zone_id", "left"
-        )
-        kind = (
-            F.when(F.col("stand_id").isNotNull(), F.lit("stand"))
-            .when(F.col("zone_id").isNotNull(), F.lit("parish"))
-            .otherwise(F.lit("outside"))
-        )
-        loc = F.coalesce("stand_location_id", "zone_location_id", F.lit(OUTSIDE_LOCATION_ID))
-        return ends.withColumns({"location_id": loc.cast("long"), "kind": kind}).drop(
-            "stand_location_id", "zone_location_id"
-        )
 
     @cached_property
     def stand_locations(self) -> DataFrame:

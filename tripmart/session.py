@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -20,12 +21,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run's outputs."""
+    """A fresh folder for one run's outputs, under the shared checkpoint folder.
+
+    Without a checkpoint folder only a local-mode session (one machine, so any
+    folder is shared) gets a new temporary folder; a cluster must name one.
+    """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        return tempfile.mkdtemp(prefix=f"tripmart-{label}-")
     return f"{base.rstrip('/')}/tripmart-{label}-{uuid.uuid4().hex}"
 
 
