@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,18 +35,33 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/tripmart-{label}-{uuid.uuid4().hex}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of this session, set up from ``spark.checkpoint.dir``.
+
+    A cluster must name a folder every executor can reach; only a local-mode
+    session without one gets a new temporary folder.
+    """
+    sc = spark.sparkContext
+    d = checkpoint_dir(spark)
+    if not d:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        d = tempfile.mkdtemp(prefix="tripmart-ckpt-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return d
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` so later jobs see exactly the same rows.
 
-    Uses a reliable checkpoint in the shared checkpoint folder when one is
-    configured, so a lost executor cannot change the result; otherwise the rows
-    are kept in memory and on disk.
+    Writes a reliable checkpoint into the shared checkpoint folder: iterative
+    jobs keep a short plan, and a lost executor cannot change the result.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -58,3 +72,10 @@ def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast after checking its size; otherwise leave it to a shuffle join."""
     return F.broadcast(df) if small_enough(df, max_rows) else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
