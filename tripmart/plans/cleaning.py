@@ -18,6 +18,25 @@ from tripmart.sources.tables import read_table
 
 TRIP_COLUMNS = ["trip_id", "license", "initial_ts", "final_ts", "initial_point", "final_point"]
 
+# DuckDB SQL over the raw trips that states what trip_measures returns; copies
+# of a trip are equal, so any one of them gives the trip's measures.
+TRIP_MEASURES_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM trips),
+m AS (
+  SELECT trip_id, final_ts - initial_ts AS duration,
+         CASE WHEN initial_point.lon IS NOT NULL AND initial_point.lat IS NOT NULL
+               AND final_point.lon IS NOT NULL AND final_point.lat IS NOT NULL
+         THEN 2 * 6371008.7714 * asin(sqrt(
+                pow(sin(radians(final_point.lat - initial_point.lat) / 2), 2)
+                + cos(radians(initial_point.lat)) * cos(radians(final_point.lat))
+                  * pow(sin(radians(final_point.lon - initial_point.lon) / 2), 2)))
+         END AS distance_m
+  FROM t)
+SELECT trip_id, duration, distance_m, CAST(floor(distance_m) AS BIGINT) AS distance_whole,
+       CASE WHEN duration > 0 THEN (distance_m / 1000) / (duration / 3600.0) END AS speed_kmh
+FROM m
+"""
+
 
 def district_zones(spark: SparkSession, base_dir: str, district: str = "PORTO") -> DataFrame:
     """Zone rows of one district (exact, case-sensitive match), every column unchanged."""

@@ -10,6 +10,9 @@ from tripmart.functions import timecols as tc
 from tripmart.plans.base import Warehouse, distinct_trips
 from tripmart.sources.tables import read_table
 
+# DuckDB SQL over the raw stands stating the stand dimension.
+DIM_STAND_SQL = "SELECT stand_id, name FROM stands"
+
 
 def dim_time(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Every hour from the first to the last hour of the span, numbered from 1."""

@@ -12,6 +12,46 @@ from tripmart.sources.tables import read_table
 
 _POINT_FIELDS = ("initial_point", "final_point")
 
+# DuckDB SQL over the raw trips stating which trip ids repeat and whether
+# their copies agree (IS NOT DISTINCT FROM compares nulls as equal).
+REPEATED_TRIPS_SQL = """
+WITH g AS (SELECT trip_id, count(*) AS n_copies FROM trips GROUP BY trip_id HAVING count(*) > 1),
+d AS (
+  SELECT trip_id, count(*) AS n_distinct FROM (
+    SELECT DISTINCT trip_id, license, initial_ts, final_ts,
+           initial_point.lon AS ilon, initial_point.lat AS ilat, initial_point IS NULL AS inull,
+           final_point.lon AS flon, final_point.lat AS flat, final_point IS NULL AS fnull
+    FROM trips WHERE trip_id IN (SELECT trip_id FROM g))
+  GROUP BY trip_id)
+SELECT g.trip_id, g.n_copies, d.n_distinct = 1 AS identical FROM g JOIN d USING (trip_id)
+"""
+
+# DuckDB SQL over the raw feeds counting records and missing values per column.
+NULL_PROFILE_SQL = """
+WITH feeds AS (
+  SELECT 'trips' AS table_name, trip_id, license, initial_ts, final_ts, initial_point,
+         final_point, NULL::BIGINT AS batch_id FROM trips
+  UNION ALL
+  SELECT 'trip_batches', trip_id, license, initial_ts, final_ts, initial_point, final_point,
+         batch_id FROM trip_batches),
+cells AS (
+  SELECT table_name, c.column_name, c.is_null FROM feeds,
+  LATERAL (VALUES
+    ('trip_id', trip_id IS NULL), ('license', license IS NULL),
+    ('initial_ts', initial_ts IS NULL), ('final_ts', final_ts IS NULL),
+    ('initial_point', initial_point IS NULL),
+    ('initial_point.lon', initial_point IS NULL OR initial_point.lon IS NULL),
+    ('initial_point.lat', initial_point IS NULL OR initial_point.lat IS NULL),
+    ('final_point', final_point IS NULL),
+    ('final_point.lon', final_point IS NULL OR final_point.lon IS NULL),
+    ('final_point.lat', final_point IS NULL OR final_point.lat IS NULL),
+    ('batch_id', batch_id IS NULL)) AS c(column_name, is_null)
+  WHERE table_name = 'trip_batches' OR c.column_name <> 'batch_id')
+SELECT table_name, column_name, count(*) AS n_rows,
+       CAST(sum(CASE WHEN is_null THEN 1 ELSE 0 END) AS BIGINT) AS n_null
+FROM cells GROUP BY table_name, column_name
+"""
+
 
 def _null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """One aggregate pass counting records and nulls per column, unpivoted to rows."""
