@@ -1,17 +1,21 @@
 """Folding later trip batches into stored facts.
 
-The stored state under one folder:
-
-* ``facts/v=<batch>/pickup_month=<m>``: fact rows keyed by license; a batch
-  writes new versions of only the months it touches.
-* ``manifest/v=<batch>``: which version holds each month, and which batches
-  are applied. The newest complete manifest is the current state.
-* ``ledger/pickup_month=<m>``: trip ids already folded, partitioned by pickup
-  month. A re-sent copy is identical, so it has the same pickup month, and the
-  check for folded trips reads only the months the batch touches.
-* ``dim_taxi/first_batch=<b>``: taxi keys, appended for new licenses only.
-
-Replaying an applied batch is skipped, so a rerun never double counts.
+The stored state under one folder, where every write goes to a new
+``attempt=<id>`` folder and nothing stored is ever removed or replaced:
+
+* ``facts/v=<batch>/attempt=<id>/pickup_month=<m>``: fact rows keyed by
+  license; a batch writes new versions of only the months it touches.
+* ``manifest/v=<batch>/attempt=<id>``: the folder holding each month's facts,
+  and which batches are applied. The newest committed manifest is the current
+  state, so a batch takes effect only when its manifest is committed.
+* ``ledger/batch=<b>/attempt=<id>/pickup_month=<m>``: trip ids each applied
+  batch folded. A re-sent copy is identical, so it has the same pickup month,
+  and the check for folded trips reads only the months the batch touches.
+* ``dim_taxi/first_batch=<b>/attempt=<id>``: taxi keys of licenses first seen
+  in batch b.
+
+Replaying an applied batch is skipped, and a batch cut off before its
+manifest is redone from its committed steps, so a rerun never double counts.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from tripmart.functions import timecols as tc
 from tripmart.operators.keys import assign_keys
 from tripmart.plans.base import Warehouse
 from tripmart.schemas import FACT_MEASURES
-from tripmart.session import scratch_path
+from tripmart.session import (committed_attempt, list_dirs, new_attempt, read_parquet_folders,
+                              scratch_path)
 from tripmart.sources.tables import read_table
 
 FACT_KEYS_BY_LICENSE = ["time_id", "location_id", "license"]
@@ -63,32 +68,14 @@ class FactStore:
     def _path(self, *parts) -> str:
         return os.path.join(self.root, *[str(p) for p in parts])
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(p))
-
     def manifest(self) -> DataFrame | None:
-        """Current manifest rows (pickup_month, version, applied), or None before the first fold."""
-        root = self._path("manifest")
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(os.path.join(root, f"v={max(versions)}"))
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._path("manifest"))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and self._exists(self._path("manifest", name)):
-                out.append(int(name[2:]))
-        return out
+        """Current manifest rows (pickup_month, version, path, applied), or None before the first fold."""
+        for name in sorted(list_dirs(self.spark, self._path("manifest"), "v="),
+                           key=lambda n: int(n[2:]), reverse=True):
+            done = committed_attempt(self.spark, self._path("manifest", name))
+            if done:
+                return self.spark.read.parquet(done)
+        return None
 
     def applied(self) -> set[int]:
         m = self.manifest()
@@ -97,20 +84,41 @@ class FactStore:
         return {r["batch"] for r in m.select(F.explode("applied").alias("batch")).distinct().collect()}
 
     def facts(self) -> DataFrame:
-        """The current facts: for every month, the version the manifest names."""
+        """The current facts: for every month, the folder the manifest names."""
+        schema = "time_id bigint, location_id bigint, license bigint, " + ", ".join(
+            f"{c} bigint" for c in FACT_MEASURES)
         m = self.manifest()
-        paths = [self._path("facts", f"v={r['version']}", f"pickup_month={r['pickup_month']}")
-                 for r in m.collect()]
-        return self.spark.read.schema(
-            "time_id bigint, location_id bigint, license bigint, "
-            + ", ".join(f"{c} bigint" for c in FACT_MEASURES)).parquet(*paths)
+        paths = [] if m is None else [r["path"] for r in m.collect()]
+        return read_parquet_folders(self.spark, paths, schema)
+
+    def taxis(self) -> DataFrame | None:
+        """Taxi keys with the batch that first brought each license, or None before any."""
+        parts = []
+        for name in list_dirs(self.spark, self._path("dim_taxi"), "first_batch="):
+            done = committed_attempt(self.spark, self._path("dim_taxi", name))
+            if done:
+                parts.append(self.spark.read.parquet(done).withColumn(
+                    "first_batch", F.lit(int(name.split("=")[1])).cast("long")))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
-    def taxis(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("dim_taxi"))
+    def _step(self, step_dir: str, write) -> str:
+        """Output of a step: its committed attempt, or a new one written now."""
+        done = committed_attempt(self.spark, step_dir)
+        if done:
+            return done
+        path = new_attempt(step_dir)
+        write(path)
+        return path
 
     def fold(self, batch_id: int, trips: DataFrame) -> None:
         """Add one batch of trip rows; months it touches get a new version."""
-        if batch_id in self.applied():
+        applied = self.applied()
+        if batch_id in applied:
             return
         wh = self.wh.with_trips(trips)
         one = wh.trips.withColumn("pickup_month", _month(tc.local_seconds("initial_ts", wh.rules.tz)))
@@ -119,54 +127,57 @@ class FactStore:
             touched = [r["pickup_month"] for r in
                        one.where(F.col("pickup_month").isNotNull())
                        .select("pickup_month").distinct().collect()]
-            ledger = self.spark.read.parquet(self._path("ledger")).where(
-                F.col("pickup_month").isin(touched)).select("trip_id")
-            one = one.join(ledger, "trip_id", "left_anti")
+            seen = [p for p in (committed_attempt(self.spark, self._path("ledger", f"batch={b}"))
+                                for b in sorted(applied)) if p]
+            if seen and touched:
+                ledger = read_parquet_folders(self.spark, seen).where(
+                    F.col("pickup_month").isin(touched)).select("trip_id")
+                one = one.join(ledger, "trip_id", "left_anti")
         wh.__dict__["trips"] = one
         kept = wh.clean.withColumn("pickup_month", _month("pickup_local_s"))
         kept = kept.persist()
+
         # taxi keys for licenses first seen in this batch
-        new_lic = kept.select("license").distinct()
-        if self._exists(self._path("dim_taxi")):
+        def write_taxis(path):
+            new_lic = kept.select("license").distinct()
             taxis = self.taxis()
-            start = (taxis.agg(F.max("taxi_id")).first()[0] or 0) + 1
-            new_lic = new_lic.join(taxis.select("license"), "license", "left_anti")
-        else:
             start = 1
-        assign_keys(new_lic, ["license"], "taxi_id", start=start).select(
-            "taxi_id", "license", F.lit(batch_id).cast("long").alias("first_batch")
-        ).write.mode("append").partitionBy("first_batch").parquet(self._path("dim_taxi"))
+            if taxis is not None:
+                start = (taxis.agg(F.max("taxi_id")).first()[0] or 0) + 1
+                new_lic = new_lic.join(taxis.select("license"), "license", "left_anti")
+            assign_keys(new_lic, ["license"], "taxi_id", start=start).select(
+                "taxi_id", "license").write.parquet(path)
+
+        self._step(self._path("dim_taxi", f"first_batch={batch_id}"), write_taxis)
         # new versions of the touched months
         delta = wh.facts_by_license_of(wh.endpoints_of(kept.drop("pickup_month"))).withColumn(
             "pickup_month", _month(F.lit(tc.wall_epoch(wh.rules.span_start))
                                    + (F.col("time_id") - 1) * 3600))
         months = [r["pickup_month"] for r in kept.select("pickup_month").distinct().collect()]
-        if old is not None:
-            olds = [r for r in old.collect() if r["pickup_month"] in months]
-            if olds:
-                prev = self.spark.read.parquet(*[
-                    self._path("facts", f"v={r['version']}", f"pickup_month={r['pickup_month']}")
-                    for r in olds])
-                # the month follows from the time key, as on the delta side
-                prev = prev.withColumn("pickup_month", _month(
-                    F.lit(tc.wall_epoch(wh.rules.span_start)) + (F.col("time_id") - 1) * 3600))
-                delta = delta.unionByName(prev)
+        old_rows = [] if old is None else old.collect()
+        olds = [r for r in old_rows if r["pickup_month"] in months]
+        if olds:
+            prev = read_parquet_folders(self.spark, [r["path"] for r in olds])
+            # the month follows from the time key, as on the delta side
+            prev = prev.withColumn("pickup_month", _month(
+                F.lit(tc.wall_epoch(wh.rules.span_start)) + (F.col("time_id") - 1) * 3600))
+            delta = delta.unionByName(prev)
         merged = delta.groupBy(*FACT_KEYS_BY_LICENSE, "pickup_month").agg(
             *[F.sum(c).cast("long").alias(c) for c in FACT_MEASURES])
+        rows = [(r["pickup_month"], r["version"], r["path"])
+                for r in old_rows if r["pickup_month"] not in months]
         if months:
-            merged.write.mode("overwrite").partitionBy("pickup_month").parquet(
-                self._path("facts", f"v={batch_id}"))
-        kept.select("trip_id", "pickup_month").write.mode("append").partitionBy(
-            "pickup_month").parquet(self._path("ledger"))
+            facts_path = new_attempt(self._path("facts", f"v={batch_id}"))
+            merged.write.partitionBy("pickup_month").parquet(facts_path)
+            rows += [(m, batch_id, f"{facts_path}/pickup_month={m}") for m in months]
+        self._step(self._path("ledger", f"batch={batch_id}"), lambda path: kept.select(
+            "trip_id", "pickup_month").write.partitionBy("pickup_month").parquet(path))
         # publish the new manifest last: until then the old state stays current
-        rows = [] if old is None else [
-            (r["pickup_month"], r["version"]) for r in old.collect() if r["pickup_month"] not in months]
-        rows += [(m, batch_id) for m in months]
-        applied = sorted(self.applied() | {batch_id})
+        done = sorted(applied | {batch_id})
         self.spark.createDataFrame(
-            [(m, v, applied) for m, v in rows],
-            "pickup_month string, version bigint, applied array<bigint>",
-        ).coalesce(1).write.mode("overwrite").parquet(self._path("manifest", f"v={batch_id}"))
+            [(m, v, path, done) for m, v, path in rows],
+            "pickup_month string, version bigint, path string, applied array<bigint>",
+        ).coalesce(1).write.parquet(new_attempt(self._path("manifest", f"v={batch_id}")))
         kept.unpersist()
 
 
@@ -194,4 +205,7 @@ def dim_taxi_incremental(spark: SparkSession, base_dir: str, out_dir: str | None
                          rules: Rules = Rules()) -> DataFrame:
     """Taxi keys extended batch by batch: existing keys kept, new taxis appended."""
     store = fold_all(spark, base_dir, out_dir or scratch_path(spark, "fold"), rules)
-    return store.taxis().select("taxi_id", "license", F.col("first_batch").cast("long"))
+    taxis = store.taxis()
+    if taxis is None:
+        return spark.createDataFrame([], "taxi_id bigint, license bigint, first_batch bigint")
+    return taxis.select("taxi_id", "license", F.col("first_batch").cast("long"))

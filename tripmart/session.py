@@ -79,3 +79,65 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its commit marker is there)."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def committed_attempt(spark: SparkSession, step_dir: str) -> str | None:
+    """The committed ``attempt=<id>`` folder under ``step_dir``, if a write finished.
+
+    Steps write each try into a new attempt folder and never remove or replace
+    one, so a try cut off mid-write leaves an uncommitted folder that is
+    ignored, and the first committed try is the step's output.
+    """
+    fs, p = _fs(spark, step_dir)
+    if not fs.exists(p):
+        return None
+    tries = sorted((st.getModificationTime(), st.getPath().toString())
+                   for st in fs.listStatus(p) if st.getPath().getName().startswith("attempt="))
+    for _, path in tries:
+        if committed(spark, path):
+            return path
+    return None
+
+
+def new_attempt(step_dir: str) -> str:
+    """A fresh attempt folder under ``step_dir`` for one try of a step."""
+    return f"{step_dir.rstrip('/')}/attempt={uuid.uuid4().hex}"
+
+
+def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` (none if it is missing)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def read_parquet_folders(spark: SparkSession, paths: list[str], schema: str | None = None) -> DataFrame:
+    """One DataFrame over several stored folders, each read on its own and unioned.
+
+    Attempt and version folders look like partition folders to Spark, so they
+    are not passed to one reader together.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    frames = [reader.parquet(p) for p in paths]
+    if not frames:
+        if schema is None:
+            raise ValueError("no folders to read and no schema")
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

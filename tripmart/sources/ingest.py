@@ -1,8 +1,9 @@
 """Loading the raw inputs into typed tables.
 
 Each loader reads with the declared schema, adds the checks a data team
-wants to see at load time, writes the typed table (replacing an earlier load)
-and returns the table as written. The inputs are only read.
+wants to see at load time, writes the typed table into a folder that does not
+exist yet (an earlier load is never replaced) and returns the table as
+written. The inputs are only read.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tripmart.sources.tables import read_table
 
 def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     path = os.path.join(out_dir, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -7,10 +7,11 @@ store, partitioned by trip_id (use the RocksDB provider for large feeds).
 
 Each micro-batch then goes through the same cleaning and placement as the
 batch build, and every output is written as that batch's own slice,
-``<output>/batch=<id>``, with overwrite. A batch that is replayed after a
-failure rewrites exactly its own slice, and Spark's checkpoint (offsets plus
-dedup state) makes a restarted query continue where it stopped, so nothing is
-counted twice or lost. Aggregated outputs are stored as per-batch partial
+``<output>/batch=<id>/attempt=<try>``. A replayed batch whose slice is already
+committed writes nothing; a try cut off mid-write stays uncommitted and is
+never read. Spark's checkpoint (offsets plus dedup state) makes a restarted
+query continue where it stopped, so nothing is counted twice or lost, and no
+stored file is removed or replaced. Aggregated outputs are stored as per-batch partial
 sums; reading them sums the slices, so a late trip simply adds to its own
 hour, day or window.
 """
@@ -27,7 +28,8 @@ from tripmart.config import Rules
 from tripmart.functions import timecols as tc
 from tripmart.plans.base import Warehouse
 from tripmart.schemas import FACT_MEASURES, TRIPS
-from tripmart.session import path_exists, scratch_path
+from tripmart.session import (committed_attempt, list_dirs, new_attempt, read_parquet_folders,
+                              scratch_path)
 from tripmart.sources.tables import table_path
 
 Output = Callable[[Warehouse], DataFrame]
@@ -60,8 +62,9 @@ def run_trip_stream(wh: Warehouse, source: str, out_dir: str, outputs: dict[str,
         part = wh.with_trips(batch)
         part.__dict__["trips"] = batch
         for name, make in outputs.items():
-            make(part).write.mode("overwrite").parquet(
-                os.path.join(out_dir, name, f"batch={batch_id}"))
+            slice_dir = os.path.join(out_dir, name, f"batch={batch_id}")
+            if committed_attempt(spark, slice_dir) is None:
+                make(part).write.parquet(new_attempt(slice_dir))
 
     query = (
         trips.writeStream.foreachBatch(write_batch)
@@ -73,11 +76,10 @@ def run_trip_stream(wh: Warehouse, source: str, out_dir: str, outputs: dict[str,
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
-    """All batch slices of one output (empty with ``schema`` before the first batch)."""
+    """The committed slice of every batch of one output (empty with ``schema`` before any)."""
     path = os.path.join(out_dir, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch long").parquet(path).drop("batch")
+    slices = [committed_attempt(spark, os.path.join(path, b)) for b in list_dirs(spark, path, "batch=")]
+    return read_parquet_folders(spark, [s for s in slices if s], schema)
 
 
 # ---------------------------------------------------------------- outputs per micro-batch
