@@ -15,6 +15,7 @@ CASES = [
     (quality.repeated_trips, quality.REPEATED_TRIPS_SQL, ["trip_id"]),
     (quality.null_profile, quality.NULL_PROFILE_SQL, ["table_name", "column_name"]),
     (dimensions.dim_stand, dimensions.DIM_STAND_SQL, ["stand_id"]),
+    (dimensions.dim_time, dimensions.DIM_TIME_SQL, ["time_id"]),
 ]
 
 

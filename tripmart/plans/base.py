@@ -33,9 +33,31 @@ from tripmart.sources.tables import read_table
 _OPEN: dict = {}
 
 
+_POINTS = ("initial_point", "final_point")
+
+
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip_id; re-sent copies are identical, so any copy stands for the trip."""
-    return trips.dropDuplicates(["trip_id"])
+    """One row per trip_id; re-sent copies are identical, so any copy stands for the trip.
+
+    The point structs are taken apart into fixed-width columns (a null flag and
+    the two coordinates) around the de-duplication, so Spark can combine copies
+    with a hash aggregate, map side first, instead of sorting the whole feed.
+    """
+    points = [c for c in _POINTS if c in trips.columns]
+    flat = trips.select(*[
+        c for c in trips.columns if c not in points
+    ], *[x for c in points for x in (
+        F.col(c).isNull().alias(f"_{c}_null"),
+        F.col(f"{c}.lon").alias(f"_{c}_lon"),
+        F.col(f"{c}.lat").alias(f"_{c}_lat"),
+    )])
+    one = flat.dropDuplicates(["trip_id"])
+    rebuilt = {
+        c: F.when(~F.col(f"_{c}_null"), F.struct(F.col(f"_{c}_lon").alias("lon"),
+                                                  F.col(f"_{c}_lat").alias("lat")))
+        for c in points
+    }
+    return one.select(*[rebuilt.get(c, F.col(c)).alias(c) for c in trips.columns])
 
 
 def with_measures(trips: DataFrame) -> DataFrame:

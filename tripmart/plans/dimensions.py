@@ -13,6 +13,13 @@ from tripmart.sources.tables import read_table
 # DuckDB SQL over the raw stands stating the stand dimension.
 DIM_STAND_SQL = "SELECT stand_id, name FROM stands"
 
+# DuckDB SQL stating the hourly time dimension of the default span.
+DIM_TIME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY h) AS BIGINT) AS time_id, h AS hour_ts
+FROM generate_series(TIMESTAMP '2015-01-01 00:00:00', TIMESTAMP '2015-09-24 00:00:00',
+                     INTERVAL 1 HOUR) AS t(h)
+"""
+
 
 def dim_time(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Every hour from the first to the last hour of the span, numbered from 1."""

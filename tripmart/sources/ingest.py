@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.geo import point_ok
 from tripmart.functions.projection import PORTUGUESE_GRID_DATUM73, TransverseMercator, grid_to_wgs84
+from tripmart.plans.base import distinct_trips
 from tripmart.session import scratch_path
 from tripmart.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
 
 def typed_trips(trips: DataFrame) -> DataFrame:
     """One row per trip_id, input columns unchanged, and ``valid`` when nothing is missing."""
-    one = trips.dropDuplicates(["trip_id"])
+    one = distinct_trips(trips)
     valid = (
         F.col("license").isNotNull() & F.col("initial_ts").isNotNull()
         & F.col("final_ts").isNotNull() & point_ok("initial_point") & point_ok("final_point")
