@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pandas as pd
@@ -12,6 +13,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         return v.item()
     return v

@@ -18,6 +18,45 @@ from tripmart.functions import timecols as tc
 from tripmart.plans.base import Warehouse
 
 
+# DuckDB SQL stating five reports over a view ``clean_trips`` of the kept
+# trips (the clean_trips job's output). UTC calendar fields come from epoch
+# arithmetic: day number = initial_ts div 86400, and 1970-01-01 was a Thursday.
+TRIPS_BY_HOUR_SQL = """
+SELECT CAST((initial_ts % 86400) // 3600 AS INTEGER) AS hour, count(*) AS n_services
+FROM clean_trips GROUP BY 1
+"""
+
+TRIPS_BY_WEEKDAY_SQL = """
+SELECT dow, count(*) AS n_services,
+       ['Domingo', 'Segunda', 'Terca', 'Quarta', 'Quinta', 'Sexta', 'Sabado'][dow + 1] AS label
+FROM (SELECT CAST((initial_ts // 86400 + 4) % 7 AS INTEGER) AS dow FROM clean_trips)
+GROUP BY dow
+"""
+
+HOLIDAY_TRIPS_SQL = """
+WITH h(position, day, month) AS (
+  VALUES (1, 1, 1), (2, 3, 4), (3, 5, 4), (4, 25, 4), (5, 1, 5), (6, 4, 6), (7, 10, 6), (8, 15, 8)),
+d AS (SELECT DATE '1970-01-01' + CAST(initial_ts // 86400 AS INTEGER) AS pickup_date FROM clean_trips)
+SELECT h.position, h.day, h.month, count(d.pickup_date) AS n_services
+FROM h LEFT JOIN d ON day(d.pickup_date) = h.day AND month(d.pickup_date) = h.month
+GROUP BY h.position, h.day, h.month
+"""
+
+SPEED_BY_HOUR_SQL = """
+SELECT CAST(sum(CAST(floor(distance_m) AS BIGINT)) // sum(duration) AS BIGINT) AS avg_velocity,
+       CAST((initial_ts % 86400) // 3600 AS INTEGER) AS hour
+FROM clean_trips GROUP BY 2
+"""
+
+TRIPS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(initial_ts // 86400 AS INTEGER)) AS DATE)
+         AS month_start,
+       count(*) AS n_services, sum(duration) AS sum_duration,
+       sum(CAST(floor(distance_m) AS BIGINT)) AS sum_distance
+FROM clean_trips GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- pickup sources
 
 def pickups_from_trips(clean: DataFrame) -> DataFrame:
