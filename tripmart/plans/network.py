@@ -80,7 +80,7 @@ def zone_adjacency_components(spark: SparkSession, base_dir: str,
 
 
 def flow_rank(od: DataFrame, damping: float = DAMPING, rounds: int = 150,
-              checkpoint_every: int = 15) -> DataFrame:
+              checkpoint_every: int = 5) -> DataFrame:
     """Stationary distribution of a damped walk over weighted directed edges.
 
     ``od`` has columns (src, dst, w). With probability ``damping`` the walk
@@ -89,6 +89,8 @@ def flow_rank(od: DataFrame, damping: float = DAMPING, rounds: int = 150,
     iteration r <- (1 - d)/N + d * P'r, with P' the walk's matrix with empty
     rows for nodes without out-edges, converges at rate d; r normalised to sum
     1 is that distribution. 150 rounds leave a relative error of about 1e-11.
+    Checkpointing every few rounds keeps each job's plan shallow; measured in
+    local mode, every 5 rounds took about two thirds of the time of every 15.
     """
     nodes = od.select(F.col("src").alias("node")).union(od.select(F.col("dst").alias("node"))).distinct()
     nodes = materialize(nodes)
