@@ -12,7 +12,7 @@ from tripmart.llm.encoding import tokenizer_path
 from tripmart.llm.exact_dedup import drop_exact_copies
 from tripmart.llm.jaccard_join import drop_near_copies
 from tripmart.llm.packing import TOKENIZER, pack
-from tripmart.llm.quality import keep_good
+from tripmart.llm.perplexity import keep_good
 from tripmart.llm.store import stored
 
 
