@@ -106,16 +106,24 @@ def sketch_keys(values: np.ndarray, sizes: np.ndarray, common: np.ndarray, rank:
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def parity_sketch(values: np.ndarray) -> bytes:
+    """A bit per hash value modulo the sketch's length, flipped by each shingle; about 4 bits a shingle."""
+    bits = 64 << max(0, (len(values) // 16).bit_length())
+    odd = np.bincount((values >> np.uint64(9) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _describe(width: int):
-    """Per document its set's size and id; once per batch, shingles that several of its sets hold."""
+    """Per document its set's size, id and parity sketch; once per batch, shingles that several sets hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sizes, ids, values = [], [], []
+            sizes, ids, values, sketches = [], [], [], []
             for s in slices(batch.column(1)):
                 v, n = shingle_sets(s, width)
+                sketches += [parity_sketch(v[e - k:e]) for e, k in zip(np.cumsum(n), n)]
                 sizes.append(n)
                 ids.append(set_ids(v, n))
                 values.append(v)
@@ -130,8 +138,8 @@ def _describe(width: int):
             lists[0] = 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size.astype(np.int64)), pa.array(set_id),
-                 pa.ListArray.from_arrays(pa.array(lists), common)],
-                names=["doc_id", "n_shingles", "set_id", "common"])
+                 pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(lists), common)],
+                names=["doc_id", "n_shingles", "set_id", "sketch", "common"])
     return run
 
 
@@ -190,25 +198,34 @@ def _meet(table: pa.Table) -> pa.Table:
                      "sizes": pa.ListArray.from_arrays(lists, pa.array(size[at].astype(np.int64)))})
 
 
-def parity_sketch(values: np.ndarray) -> bytes:
-    """A bit per hash value modulo the sketch's length, flipped by each shingle; about 4 bits a shingle."""
-    bits = 64 << max(0, (len(values) // 16).bit_length())
-    odd = np.bincount((values >> np.uint64(9) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
-
-
 def _sets_of(width: int):
-    """The distinct shingle hashes of each text as bytes and their parity sketch, under the set's id."""
+    """The distinct shingle hashes of each text as bytes, under the set's id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in slices(batch.column(0)):
                 v, n = shingle_sets(s, width)
-                sets = [v[e - k:e] for e, k in zip(np.cumsum(n), n)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(v, n)), pa.array([x.tobytes() for x in sets], pa.binary()),
-                     pa.array([parity_sketch(x) for x in sets], pa.binary())],
-                    names=["set_id", "shingles", "sketch"])
+                    [pa.array(set_ids(v, n)), pa.array([v[e - k:e].tobytes() for e, k in zip(np.cumsum(n), n)],
+                                                       pa.binary())], names=["set_id", "shingles"])
+    return run
+
+
+def _may_link(percent: int):
+    """Pairs that their sketches do not rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = np.zeros(batch.num_rows, bool)
+            both = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()) * (100 - percent)
+            for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
+                x, y = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), key=len)
+                while len(y) > len(x):
+                    y = y[:len(y) // 2] ^ y[len(y) // 2:]
+                near[i] = int(np.bitwise_count(x ^ y).sum()) * (100 + percent) <= both[i]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a").filter(pa.array(near)), batch.column("b").filter(pa.array(near))],
+                names=["a", "b"])
     return run
 
 
@@ -284,20 +301,30 @@ def linked_sets(docs: DataFrame, info: DataFrame, width: int, percent: int) -> D
     members = groups.select("group", F.col("ids")[0].alias("hub"), F.col("sizes")[0].alias("hub_size"),
                             F.inline(F.arrays_zip("ids", "sizes"))).withColumnsRenamed({"ids": "id", "sizes": "size"})
     met = members.select(F.col("id").alias("set_id")).distinct()
-    some_doc = info.join(met, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(keep_listed(docs, "doc_id", some_doc, "doc_id").select("text")
-                  .mapInArrow(_sets_of(width), "set_id long, shingles binary, sketch binary")
-                  .dropDuplicates(["set_id"]), "sets")
+    sketches = stored(info.select("set_id", "sketch").join(met, "set_id", "left_semi")
+                      .groupBy("set_id").agg(F.first("sketch").alias("sketch")), "sketches")
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar; only documents in a pair are read again."""
+        pairs = stored(pairs.distinct(), "pairs")
+        named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        source = stored(info.select("set_id", "doc_id").join(named, "set_id", "left_semi")
+                        .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "sources")
+        sets = stored(keep_listed(docs, "doc_id", source, "doc_id").select("text")
+                      .mapInArrow(_sets_of(width), "set_id long, shingles binary"), "sets")
         x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
         y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-        return stored(pairs.distinct().join(x, "a").join(y, "b").select("a", "b", "x", "y")
-                      .mapInArrow(_verify(percent), "a long, b long"), "links")
+        return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+                      .mapInArrow(_verify(percent), "a long, b long").distinct(), "links")
 
     fits = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
-    links = verified(members.filter((F.col("id") != F.col("hub")) & fits)
-                     .select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    stars = (members.filter((F.col("id") != F.col("hub")) & fits)
+             .select(F.col("hub").alias("a"), F.col("id").alias("b"), F.col("hub_size").alias("size_a"),
+                     F.col("size").alias("size_b")).distinct()
+             .join(sketches.select(F.col("set_id").alias("a"), F.col("sketch").alias("x")), "a")
+             .join(sketches.select(F.col("set_id").alias("b"), F.col("sketch").alias("y")), "b")
+             .mapInArrow(_may_link(percent), "a long, b long"))
+    links = verified(stars)
     labels = components(links).withColumnRenamed("node", "id")
     labelled = stored(members.select("group", "id", "size").join(labels, "id", "left")
                       .withColumn("label", F.coalesce("label", "id")), "members")
@@ -311,7 +338,7 @@ def linked_sets(docs: DataFrame, info: DataFrame, width: int, percent: int) -> D
                      F.greatest("block", "with").alias("col"),
                      F.when(F.col("block") == F.col("with"), 0).when(F.col("block") < F.col("with"), 1)
                      .otherwise(2).alias("side"))
-             .join(sets.select(F.col("set_id").alias("id"), "sketch"), "id"))
+             .join(sketches.withColumnRenamed("set_id", "id"), "id"))
     near = cells.groupBy("group", "row", "col").applyInArrow(_near_sketches(percent), "a long, b long")
     return components(links.unionByName(verified(near)))
 
@@ -332,7 +359,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     info = stored(docs.mapInArrow(_describe(width), f"doc_id {id_type}, n_shingles long, set_id long, "
-                                  "common array<struct<shingle: long, n: long>>"), "sets")
+                                  "sketch binary, common array<struct<shingle: long, n: long>>"), "sets")
     linked = linked_sets(docs, info, width, percent)
     full = info.filter("n_shingles > 0").select("doc_id", "n_shingles", "set_id")
     first = full.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
