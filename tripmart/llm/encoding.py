@@ -15,6 +15,7 @@ from tripmart.llm.words import SPACE, Slice, hash_spans
 
 # Pieces remembered by one Python worker.
 CACHED_PIECES = 1 << 20
+ENCODED_TOGETHER = 4096
 # Second-last bytes of every white-space character beyond ASCII in UTF-8. A cut after one would
 # split a run of white space; other characters with such a byte only make a piece longer.
 _WIDE_SPACE = np.zeros(256, bool)
@@ -58,11 +59,14 @@ class Encoder:
         if len(self.known) > CACHED_PIECES:
             self._forget()
         raw = s.data.tobytes()
-        new = self.tokenizer.encode_batch_fast(
-            [raw[a:b].decode() for a, b in zip(start.tolist(), end.tolist())], add_special_tokens=False)
-        ids = [e.ids for e in new]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))
+        sizes, parts = [], []
+        for at in range(0, len(start), ENCODED_TOGETHER):
+            spans = zip(start[at:at + ENCODED_TOGETHER].tolist(), end[at:at + ENCODED_TOGETHER].tolist())
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans],
+                                                                   add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            parts.append(np.fromiter((i for x in ids for i in x), np.uint32, int(sizes[-1].sum())))
+        size, flat = np.concatenate(sizes), np.concatenate(parts)
         begin = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, flat])
         place = np.searchsorted(self.known, hashes)

@@ -29,6 +29,8 @@ SIMILARITY_PERCENT = 75
 COMMON_SHINGLES = 1 << 17
 OWNER_DOCS = 1 << 12
 MIN_OWNERS = 64
+# Part values a task collects before it sends them.
+KEYS_TOGETHER = 1 << 20
 # Sets below this size share one band in which each shingle is a part of its own.
 SMALL_SET = 64
 # Members of a group that one task compares by their sketches; larger groups are cut into blocks.
@@ -114,42 +116,48 @@ def parity_sketch(values: np.ndarray) -> bytes:
 
 
 def _describe(width: int):
-    """Per document its set's size, id and parity sketch; once per batch, shingles that several sets hold."""
+    """Per document its set's size, id and parity sketch; once per slice, shingles that several sets hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            sizes, ids, values, sketches = [], [], [], []
             for s in slices(batch.column(1)):
-                v, n = shingle_sets(s, width)
-                sketches += [parity_sketch(v[e - k:e]) for e, k in zip(np.cumsum(n), n)]
-                sizes.append(n)
-                ids.append(set_ids(v, n))
-                values.append(v)
-            size, set_id, value = np.concatenate(sizes), np.concatenate(ids), np.concatenate(values)
-            once = np.zeros(len(size), bool)
-            once[np.unique(set_id, return_index=True)[1]] = True
-            found, times = np.unique(value[np.repeat(once, size)], return_counts=True)
-            often = times > 2
-            common = pa.StructArray.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(times[often])], names=["shingle", "n"])
-            lists = np.full(batch.num_rows + 1, len(common), np.int32)
-            lists[0] = 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size.astype(np.int64)), pa.array(set_id),
-                 pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(lists), common)],
-                names=["doc_id", "n_shingles", "set_id", "sketch", "common"])
+                value, size = shingle_sets(s, width)
+                set_id = set_ids(value, size)
+                sketches = [parity_sketch(value[e - k:e]) for e, k in zip(np.cumsum(size), size)]
+                once = np.zeros(s.n, bool)
+                once[np.unique(set_id, return_index=True)[1]] = True
+                found, times = np.unique(value[np.repeat(once, size)], return_counts=True)
+                often = times > 2
+                common = pa.StructArray.from_arrays(
+                    [pa.array(found[often].view(np.int64)), pa.array(times[often])], names=["shingle", "n"])
+                lists = np.full(s.n + 1, len(common), np.int32)
+                lists[0] = 0
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(s.first, s.n), pa.array(size.astype(np.int64)), pa.array(set_id),
+                     pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(lists), common)],
+                    names=["doc_id", "n_shingles", "set_id", "sketch", "common"])
     return run
 
 
 def _send(width: int, percent: int, owners: int, common: np.ndarray, rank: np.ndarray):
-    """For each owner of part values, the values of a batch's distinct sets with the sets' ids and sizes."""
+    """For each owner of part values, the values of some distinct sets with the sets' ids and sizes."""
+
+    def by_owner(keys: list, ids: list, sizes: list) -> pa.RecordBatch:
+        key, set_id, size = np.concatenate(keys), np.concatenate(ids), np.concatenate(sizes)
+        owner = (key >> np.uint64(32)) % np.uint64(owners)
+        order = np.argsort(owner, kind="stable")
+        groups, first = np.unique(owner[order], return_index=True)
+        pieces = [order[a:b] for a, b in zip(first, np.append(first[1:], len(order)))]
+        return pa.RecordBatch.from_arrays([
+            pa.array(groups.astype(np.int64)),
+            pa.array([key[p].astype(np.uint32).tobytes() for p in pieces], pa.binary()),
+            pa.array([set_id[p].tobytes() for p in pieces], pa.binary()),
+            pa.array([size[p].tobytes() for p in pieces], pa.binary()),
+        ], names=["owner", "keys", "ids", "sizes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, sizes, seen = [], [], [], np.zeros(0, np.int64)
         for batch in batches:
-            keys, ids, sizes = [], [], []
-            seen = np.zeros(0, np.int64)
             for s in slices(batch.column(0)):
                 v, n = shingle_sets(s, width)
                 set_id = set_ids(v, n)
@@ -162,19 +170,11 @@ def _send(width: int, percent: int, owners: int, common: np.ndarray, rank: np.nd
                 keys.append(key)
                 ids.append(set_id[row])
                 sizes.append(n[row].astype(np.uint32))
-            if not keys:
-                continue
-            key, set_id, size = np.concatenate(keys), np.concatenate(ids), np.concatenate(sizes)
-            owner = (key >> np.uint64(32)) % np.uint64(owners)
-            order = np.argsort(owner, kind="stable")
-            groups, first = np.unique(owner[order], return_index=True)
-            pieces = [order[a:b] for a, b in zip(first, np.append(first[1:], len(order)))]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(groups.astype(np.int64)),
-                pa.array([key[p].astype(np.uint32).tobytes() for p in pieces], pa.binary()),
-                pa.array([set_id[p].tobytes() for p in pieces], pa.binary()),
-                pa.array([size[p].tobytes() for p in pieces], pa.binary()),
-            ], names=["owner", "keys", "ids", "sizes"])
+                if sum(map(len, keys)) >= KEYS_TOGETHER:
+                    yield by_owner(keys, ids, sizes)
+                    keys, ids, sizes, seen = [], [], [], np.zeros(0, np.int64)
+        if keys:
+            yield by_owner(keys, ids, sizes)
     return run
 
 

@@ -69,7 +69,7 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, pow(_BASE, -1, 2**64)):
@@ -90,7 +90,7 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     """A 64-bit hash of each span of ``data``; equal bytes give equal hashes anywhere."""
     if not len(start):
         return np.zeros(0, np.uint64)
-    size = 1 << max(22, int(len(data)).bit_length())
+    size = 1 << max(21, int(len(data)).bit_length())
     power, inverse = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[:len(data)], out=total[1:])
