@@ -90,7 +90,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.repeat(row.column("file")[0], len(sizes)), pa.repeat(row.column("segment")[0], len(sizes)),
                 row.column("doc_ids").flatten(), pa.array(ends - sizes), pa.array(sizes),
-                pa.LargeListArray.from_arrays(pa.array(np.append(0, ends)), pa.array(ids[:ends[-1]].view(np.int32))),
+                pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids[:ends[-1]].view(np.int32))),
             ], names=["file", "segment", "doc_id", "at", "n_tokens", "ids"])
 
 
