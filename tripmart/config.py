@@ -25,12 +25,8 @@ MIN_SPEED_KMH = 3.0
 SPAN_START = "2015-01-01 00:00:00"
 SPAN_END = "2015-09-24 00:00:00"
 
-# Holidays as (day, month) pairs, in report order, with their display labels.
+# Holidays as (day, month) pairs, in report order.
 HOLIDAYS = ((1, 1), (3, 4), (5, 4), (25, 4), (1, 5), (4, 6), (10, 6), (15, 8))
-HOLIDAY_LABELS = (
-    "1 de Janeiro", "3 de Abril", "5 de Abril", "25 de Abril",
-    "1 de Maio", "4 de Junho", "10 de Junho", "15 de Agosto",
-)
 
 # Weekday labels in Portuguese, Sunday first (dow 0 to 6).
 WEEKDAY_LABELS = ("Domingo", "Segunda", "Terca", "Quarta", "Quinta", "Sexta", "Sabado")
@@ -42,9 +38,6 @@ TOP_PARISHES = 5
 OUTSIDE = "OUTSIDE"
 OUTSIDE_LOCATION_ID = 1
 
-# Order in which cleaning rules are checked; a rejected trip carries the first that fails.
-REJECT_REASONS = ("null_field", "outside", "too_short", "too_slow", "out_of_range")
-
 # Side of a grid cell in degrees for the spatial index.
 CELL_DEG = 0.01
 

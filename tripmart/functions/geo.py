@@ -56,8 +56,3 @@ def haversine_sql(p: str, q: str, radius_m: float = EARTH_RADIUS_M) -> str:
 def cell_of(coord, cell_deg: float) -> Column:
     """Grid cell index of a coordinate: floor(coord / cell_deg) as a long."""
     return F.floor(_col(coord) / F.lit(cell_deg)).cast("long")
-
-
-def metres_to_lat_deg(metres: float, radius_m: float = EARTH_RADIUS_M) -> float:
-    """Latitude span in degrees of a north-south distance in metres."""
-    return math.degrees(metres / radius_m)

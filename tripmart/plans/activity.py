@@ -167,3 +167,40 @@ def busiest_hours_per_parish(spark: SparkSession, base_dir: str, k: int = 3,
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
         "municipality", "parish", "rank", "hour", "n_pickups")
+
+
+def od_hourly_profile(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """Kept trips between parishes by UTC pickup hour of day, with the trips going the other way."""
+    wh = Warehouse.open(spark, base_dir, rules)
+    counts = wh.with_locations(wh.clean).groupBy(
+        "i_location_id", "f_location_id", tc.hour_of_day("initial_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"))
+    named = counts.join(_names(wh, "i_"), "i_location_id").join(_names(wh, "f_"), "f_location_id")
+    pair = ["origin_municipality", "origin_parish", "dest_municipality", "dest_parish"]
+    there = named.select(F.col("i_municipality").alias(pair[0]), F.col("i_parish").alias(pair[1]),
+                         F.col("f_municipality").alias(pair[2]), F.col("f_parish").alias(pair[3]), "hour",
+                         F.col("n").alias("n_trips"), F.lit(0).cast("long").alias("n_reverse"))
+    back = there.select(*[F.col(a).alias(b) for a, b in zip(pair[2:] + pair[:2], pair)], "hour",
+                        F.lit(0).cast("long").alias("n_trips"), F.col("n_trips").alias("n_reverse"))
+    return (there.unionByName(back).groupBy(*pair, "hour")
+            .agg(F.sum("n_trips").alias("n_trips"), F.sum("n_reverse").alias("n_reverse")).where("n_trips > 0"))
+
+
+def stand_demand_gap(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """Pickups against drop-offs of each stand by UTC hour of day, each in its own hour."""
+    wh = Warehouse.open(spark, base_dir, rules)
+    trips = wh.with_locations(wh.clean)
+    ends = [trips.groupBy(F.col(f"{side}_location_id").alias("location_id"), tc.hour_of_day(ts).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n")).withColumn("end", F.lit(end))
+            for side, ts, end in (("i", "initial_ts", "pickup"), ("f", "final_ts", "dropoff"))]
+    used = ends[0].unionByName(ends[1]).groupBy("location_id", "hour").agg(
+        F.sum(F.when(F.col("end") == "pickup", F.col("n")).otherwise(0)).alias("n_pickups"),
+        F.sum(F.when(F.col("end") == "dropoff", F.col("n")).otherwise(0)).alias("n_dropoffs"))
+    stands = wh.dim_location.where(F.col("stand_id").isNotNull()).select(
+        "location_id", "stand_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    out = stands.join(used, ["location_id", "hour"], "left").select(
+        "stand_id", "hour", F.coalesce("n_pickups", F.lit(0)).alias("n_pickups"),
+        F.coalesce("n_dropoffs", F.lit(0)).alias("n_dropoffs"))
+    so_far = Window.partitionBy("stand_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return (out.withColumn("gap", F.col("n_dropoffs") - F.col("n_pickups"))
+            .withColumn("running_gap", F.sum("gap").over(so_far)))

@@ -18,7 +18,7 @@ from tripmart.plans.base import Warehouse
 
 def count_min_estimates(values: DataFrame, col: str, candidates: DataFrame,
                         eps: float = 5e-4, delta: float = 1e-4, seed: int = 7) -> DataFrame:
-    """Count-Min sketch of ``values[col]``, queried for every candidate value.
+    """Count-Min sketch of ``values[col]``, each counted ``n`` times, queried for every candidate value.
 
     The sketch is ``depth`` rows of ``width`` counters (width = e / eps, depth =
     ln 1 / delta); building it is a sum per (row, bucket), pre-aggregated before
@@ -33,8 +33,8 @@ def count_min_estimates(values: DataFrame, col: str, candidates: DataFrame,
     def bucket(c):
         return F.pmod(F.xxhash64(c, F.col("r") + F.lit(seed)), F.lit(width))
 
-    v = values.select(F.col(col).alias("_v")).select("_v", rows)
-    sketch = v.groupBy("r", bucket("_v").alias("bucket")).agg(F.count(F.lit(1)).alias("c"))
+    v = values.select(F.col(col).alias("_v"), "n").select("_v", "n", rows)
+    sketch = v.groupBy("r", bucket("_v").alias("bucket")).agg(F.sum("n").alias("c"))
     # every row of counters sums to the number of values
     totals = sketch.groupBy("r").agg(F.sum("c").alias("total"))
     probes = candidates.select(F.col(col).alias("_v")).distinct().select("_v", rows)
@@ -53,19 +53,20 @@ def approx_top_parishes(spark: SparkSession, base_dir: str, support: float = 0.0
     at least ``support`` - eps, and every name above ``support`` is listed.
     """
     wh = Warehouse.open(spark, base_dir, rules)
-    names = F.broadcast(wh.dim_location.select("location_id", "parish"))
-    ends = wh.endpoints.select("location_id").join(names, "location_id").select("parish")
+    names = wh.dim_location.select("location_id", "parish")
+    ends = (wh.endpoints.groupBy("location_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(names, "location_id").select("parish", "n"))
     est = count_min_estimates(ends, "parish", wh.dim_location.select("parish"))
     return est.where(F.col("estimate") >= F.lit(support) * F.col("total")).select(
         "parish", F.col("estimate").cast("double").alias("n_services_est"))
 
 
-def approx_distinct_taxis_by_hour(spark: SparkSession, base_dir: str, rsd: float = 0.01,
+def approx_distinct_taxis_by_hour(spark: SparkSession, base_dir: str, lg_k: int = 14,
                                   rules: Rules = Rules()) -> DataFrame:
-    """HyperLogLog++ estimate of distinct taxis picking up in each pickup hour."""
+    """HyperLogLog estimate (2**lg_k registers) of distinct taxis picking up in each pickup hour."""
     clean = Warehouse.open(spark, base_dir, rules).clean
     return clean.groupBy(tc.hour_ts("pickup_local_s").alias("hour_ts")).agg(
-        F.approx_count_distinct("license", rsd).cast("double").alias("approx_taxis"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("license", F.lit(lg_k))).cast("double").alias("approx_taxis"))
 
 
 def approx_duration_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000,

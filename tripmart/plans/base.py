@@ -27,8 +27,8 @@ from tripmart.functions import timecols as tc
 from tripmart.functions.geo import haversine_m, point_ok
 from tripmart.operators.keys import assign_keys
 from tripmart.operators.spatial import GridIndex, build_index
-from tripmart.session import broadcast_if_small
-from tripmart.sources.tables import read_table
+from tripmart.session import broadcast_if_small, input_files
+from tripmart.sources.tables import read_table, table_path
 
 _OPEN: dict = {}
 
@@ -94,18 +94,20 @@ class Warehouse:
         """Warehouse over the input tables under ``base_dir``.
 
         Warehouses over the same folder and rules are reused within a Spark
-        application, so the spatial index is built once.
+        application, so the spatial index is built once, for as long as the
+        input files stay as they are.
         """
         if trips is not None:
             return cls(spark, trips, read_table(spark, base_dir, "stands"),
                        read_table(spark, base_dir, "zones"), rules)
         key = (spark.sparkContext.applicationId, base_dir, rules)
-        wh = _OPEN.get(key)
-        if wh is None:
+        files = input_files(spark, [table_path(base_dir, t) for t in ("trips", "stands", "zones")])
+        known, wh = _OPEN.get(key, (None, None))
+        if known != files:
             wh = cls(spark, read_table(spark, base_dir, "trips"),
                      read_table(spark, base_dir, "stands"),
                      read_table(spark, base_dir, "zones"), rules)
-            _OPEN[key] = wh
+            _OPEN[key] = (files, wh)
         return wh
 
     def with_trips(self, trips: DataFrame, rules: Rules | None = None) -> "Warehouse":

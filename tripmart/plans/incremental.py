@@ -5,7 +5,7 @@ The stored state under one folder, where every write goes to a new
 
 * ``facts/v=<batch>/attempt=<id>/pickup_month=<m>``: fact rows keyed by
   license; a batch writes new versions of only the months it touches.
-* ``manifest/v=<batch>/attempt=<id>``: the folder holding each month's facts,
+* ``manifest/v=<fold>/attempt=<id>``, numbered in the order of folding: the folder holding each month's facts,
   and which batches are applied. The newest committed manifest is the current
   state, so a batch takes effect only when its manifest is committed.
 * ``ledger/batch=<b>/attempt=<id>/pickup_month=<m>``: trip ids each applied
@@ -70,12 +70,16 @@ class FactStore:
 
     def manifest(self) -> DataFrame | None:
         """Current manifest rows (pickup_month, version, path, applied), or None before the first fold."""
-        for name in sorted(list_dirs(self.spark, self._path("manifest"), "v="),
-                           key=lambda n: int(n[2:]), reverse=True):
-            done = committed_attempt(self.spark, self._path("manifest", name))
+        done = self._newest_manifest()[1]
+        return None if done is None else self.spark.read.parquet(done)
+
+    def _newest_manifest(self) -> tuple[int, str | None]:
+        """Number and folder of the last committed fold, or (-1, None)."""
+        for number in sorted((int(n[2:]) for n in list_dirs(self.spark, self._path("manifest"), "v=")), reverse=True):
+            done = committed_attempt(self.spark, self._path("manifest", f"v={number}"))
             if done:
-                return self.spark.read.parquet(done)
-        return None
+                return number, done
+        return -1, None
 
     def applied(self) -> set[int]:
         m = self.manifest()
@@ -177,7 +181,8 @@ class FactStore:
         self.spark.createDataFrame(
             [(m, v, path, done) for m, v, path in rows],
             "pickup_month string, version bigint, path string, applied array<bigint>",
-        ).coalesce(1).write.parquet(new_attempt(self._path("manifest", f"v={batch_id}")))
+        ).coalesce(1).write.parquet(new_attempt(
+            self._path("manifest", f"v={self._newest_manifest()[0] + 1}")))
         kept.unpersist()
 
 

@@ -11,6 +11,8 @@ iterated as DataFrames whose lineage is cut by checkpoints:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def zone_adjacency_components(spark: SparkSession, base_dir: str,
     return zone_components(zones)
 
 
-def flow_rank(od: DataFrame, damping: float = DAMPING, rounds: int = 150,
+def flow_rank(od: DataFrame, damping: float = DAMPING, tolerance: float = 1e-11,
               checkpoint_every: int = 5) -> DataFrame:
     """Stationary distribution of a damped walk over weighted directed edges.
 
@@ -88,9 +90,8 @@ def flow_rank(od: DataFrame, damping: float = DAMPING, rounds: int = 150,
     from a node without out-edges) it jumps to a uniformly chosen node. The
     iteration r <- (1 - d)/N + d * P'r, with P' the walk's matrix with empty
     rows for nodes without out-edges, converges at rate d; r normalised to sum
-    1 is that distribution. 150 rounds leave a relative error of about 1e-11.
-    Checkpointing every few rounds keeps each job's plan shallow; measured in
-    local mode, every 5 rounds took about two thirds of the time of every 15.
+    1 is that distribution. The number of rounds follows from ``damping`` and
+    ``tolerance``. A checkpoint every few rounds keeps each job's plan shallow.
     """
     nodes = od.select(F.col("src").alias("node")).union(od.select(F.col("dst").alias("node"))).distinct()
     nodes = materialize(nodes)
@@ -100,6 +101,7 @@ def flow_rank(od: DataFrame, damping: float = DAMPING, rounds: int = 150,
         "src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     base = (1.0 - damping) / n
     r = nodes.select("node", F.lit(1.0 / n).alias("r"))
+    rounds = math.ceil(math.log(tolerance) / math.log(damping)) if damping > 0 else 1
     for i in range(rounds):
         inflow = edges.join(r.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("r")).alias("inflow"))

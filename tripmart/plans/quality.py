@@ -89,15 +89,24 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trip ids delivered more than once, and whether all copies are equal.
 
-    Copies are equal exactly when the smallest and the largest row of the
-    group are equal (null-safe, field by field), so no group is collected.
+    Copies are equal when each of their fields has one value, or is null in
+    all of them. Fields are compared one by one, so the copies are combined
+    before the shuffle and never sorted.
     """
     trips = read_table(spark, base_dir, "trips")
-    row = F.struct("license", "initial_ts", "final_ts", "initial_point", "final_point")
-    g = trips.groupBy("trip_id").agg(
-        F.count(F.lit(1)).alias("n_copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+    fields = ["license", "initial_ts", "final_ts", *[f"{p}.{c}" for p in _POINT_FIELDS for c in ("lon", "lat")],
+              *_POINT_FIELDS]
+    checks = []
+    for i, name in enumerate(fields):
+        value = F.col(name).isNotNull().cast("int") if name in _POINT_FIELDS else F.col(name)
+        checks += [F.min(value).alias(f"_lo{i}"), F.max(value).alias(f"_hi{i}"), F.count(value).alias(f"_n{i}")]
+    g = trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n_copies"), *checks)
+    same = F.lit(True)
+    for i in range(len(fields)):
+        same = same & F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}")) & F.col(f"_n{i}").isin(
+            F.lit(0), F.col("n_copies"))
     return g.where(F.col("n_copies") > 1).select(
-        "trip_id", F.col("n_copies").cast("long"), F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
+        "trip_id", F.col("n_copies").cast("long"), same.alias("identical"))
 
 
 def reject_reason_by_month(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:

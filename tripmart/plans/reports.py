@@ -88,7 +88,7 @@ def weekday_counts(p: DataFrame, labels=WEEKDAY_LABELS) -> DataFrame:
     """Trips by weekday (Sunday = 0), labelled by looking the weekday up."""
     counts = p.groupBy(tc.dow("_s").alias("dow")).agg(F.sum("n").cast("long").alias("n_services"))
     names = F.array(*[F.lit(x) for x in labels])
-    return counts.select("dow", "n_services", F.element_at(names, F.col("dow") + 1).alias("label"))
+    return counts.select("dow", "n_services", F.element_at(names, F.col("dow") + 1).alias("label")).orderBy("dow")
 
 
 def holiday_counts(p: DataFrame, holidays=HOLIDAYS) -> DataFrame:
@@ -116,7 +116,7 @@ def hour_counts(p: DataFrame) -> DataFrame:
     """Trips by hour of day of pickup."""
     return p.groupBy(tc.hour_of_day("_s").alias("hour")).agg(
         F.sum("n").cast("long").alias("n_services")
-    )
+    ).orderBy("hour")
 
 
 def hour_speeds(p: DataFrame) -> DataFrame:

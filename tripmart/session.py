@@ -74,13 +74,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if small_enough(df, max_rows) else df
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system holds ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -111,6 +104,29 @@ def committed_attempt(spark: SparkSession, step_dir: str) -> str | None:
     return None
 
 
+def newest_attempt(spark: SparkSession, step_dir: str) -> str | None:
+    """The latest committed ``attempt=<id>`` folder under ``step_dir``, for tables that are replaced."""
+    fs, p = _fs(spark, step_dir)
+    if not fs.exists(p):
+        return None
+    tries = sorted(((st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(p)
+                    if st.getPath().getName().startswith("attempt=")), reverse=True)
+    return next((path for _, path in tries if committed(spark, path)), None)
+
+
+def input_files(spark: SparkSession, paths: list[str]) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and modification time of every file at or under ``paths``; changes when inputs do."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                st = files.next()
+                found.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(found))
+
+
 def new_attempt(step_dir: str) -> str:
     """A fresh attempt folder under ``step_dir`` for one try of a step."""
     return f"{step_dir.rstrip('/')}/attempt={uuid.uuid4().hex}"

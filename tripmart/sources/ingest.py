@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from tripmart.functions.geo import point_ok
 from tripmart.functions.projection import PORTUGUESE_GRID_DATUM73, TransverseMercator, grid_to_wgs84
 from tripmart.plans.base import distinct_trips
-from tripmart.session import scratch_path
+from tripmart.session import new_attempt, newest_attempt, scratch_path
 from tripmart.sources.tables import read_table
 
 
 def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    path = os.path.join(out_dir, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a new version of a table under ``out_dir``; the newest complete one is the table."""
+    df.write.parquet(new_attempt(os.path.join(out_dir, name)))
+    return df.sparkSession.read.parquet(newest_attempt(df.sparkSession, os.path.join(out_dir, name)))
 
 
 def typed_trips(trips: DataFrame) -> DataFrame:
