@@ -326,7 +326,9 @@ def linked_sets(docs: DataFrame, info: DataFrame, width: int, percent: int) -> D
              .mapInArrow(_may_link(percent), "a long, b long"))
     links = verified(stars)
     labels = components(links).withColumnRenamed("node", "id")
-    labelled = stored(members.select("group", "id", "size").join(labels, "id", "left")
+    # groups with the same first member overlap widely, so they are compared as one
+    joined = members.select(F.col("hub").alias("group"), "id", "size").distinct()
+    labelled = stored(joined.join(labels, "id", "left")
                       .withColumn("label", F.coalesce("label", "id")), "members")
     open_groups = (labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                                  F.count(F.lit(1)).alias("n"))
