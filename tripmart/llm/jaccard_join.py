@@ -42,8 +42,8 @@ def shingle_sets(s: Slice, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     start, end, counts = word_spans(s)
     values, runs = run_hashes(hash_spans(lower_ascii(s.data), start, end), counts, width)
     row = np.repeat(np.arange(s.n), runs)
-    order = np.lexsort((values, row))
-    values, row = values[order], row[order]
+    for stop, n in zip(np.cumsum(runs), runs):
+        values[stop - n:stop].sort()
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
     return values[new], np.bincount(row[new], minlength=s.n)
@@ -61,6 +61,14 @@ def most_differences(sizes: np.ndarray, percent: int) -> np.ndarray:
     return (100 - percent) * (sizes + sizes * 100 // percent) // (100 + percent)
 
 
+def order_in_rows(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The order that sorts ``values`` within each row of ``counts`` values; faster than one sort by row and value."""
+    order = np.empty(len(values), np.int64)
+    for stop, n in zip(np.cumsum(counts), counts):
+        order[stop - n:stop] = np.argsort(values[stop - n:stop]) + (stop - n)
+    return order
+
+
 def sketch_keys(values: np.ndarray, sizes: np.ndarray, common: np.ndarray, rank: np.ndarray,
                 percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The part values that each set must send, and the row of each.
@@ -85,19 +93,21 @@ def sketch_keys(values: np.ndarray, sizes: np.ndarray, common: np.ndarray, rank:
         b = np.where(small[picked] & (step == 1), 3, band[picked] + step)
         parts = np.where(b == 0, 2**40, 4 ** (b + 1)).astype(np.uint64)
         part = (v >> np.uint64(17)) % np.repeat(parts, n)
-        order = np.lexsort((part, row))
-        v, part, row = v[order], part[order], row[order]
-        first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (row[1:] != row[:-1])))
-        place = np.repeat(b, n)[order][first].astype(np.uint64)
-        key = mix(np.bitwise_xor.reduceat(v, first) + part[first] * np.uint64(0x9E3779B97F4A7C15) + place)
         if len(common):
             at = np.minimum(np.searchsorted(common, v), len(common) - 1)
-            seen = np.minimum.reduceat(np.where(common[at] == v, rank[at], 0), first)
+            seen = np.where(common[at] == v, rank[at], 0)
         else:
-            seen = np.zeros(len(first), np.int64)
-        row = row[first]
-        order = np.lexsort((key, seen, row))
-        row, key = row[order], key[order]
+            seen = np.zeros(len(v), np.int64)
+        order = order_in_rows(part, n)
+        v, part, seen = v[order], part[order], seen[order]
+        first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (row[1:] != row[:-1])))
+        place = np.repeat(b, n)[first].astype(np.uint64)
+        key = mix(np.bitwise_xor.reduceat(v, first) + part[first] * np.uint64(0x9E3779B97F4A7C15) + place)
+        seen, row = np.minimum.reduceat(seen, first), row[first]
+        order = order_in_rows(key, np.bincount(row, minlength=len(sizes))[picked])
+        ranked = np.flatnonzero(np.isin(row, row[seen > 0]))
+        order[ranked] = order[ranked][np.lexsort((seen[order[ranked]], row[ranked]))]
+        key = key[order]
         start = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
         place = np.arange(len(row)) - np.repeat(start, np.diff(np.append(start, len(row))))
         sent = place < keep[row]
@@ -239,6 +249,7 @@ def _near_sketches(percent: int):
         ids, size, label, side = (table[c].to_numpy() for c in ("id", "size", "label", "side"))
         sketches = table["sketch"].to_pylist()
         length = np.array([len(x) for x in sketches])
+        bound = size * (100 - percent)
         found = [np.zeros((0, 2), np.int64)]
         for n in np.unique(length):
             low, high = np.flatnonzero(length == n), np.flatnonzero(length == 2 * n)
@@ -247,15 +258,17 @@ def _near_sketches(percent: int):
             short, long = bits[0].reshape(len(low), n // 8), bits[1].reshape(len(high), 2, n // 8)
             other, sketch = np.append(low, high), np.concatenate([short, long[:, 0] ^ long[:, 1]])
             step = max(1, (1 << 21) // sketch.size)
+            words = np.ascontiguousarray(sketch.T)
             for at in range(0, len(low), step):
                 i = low[at:at + step]
-                apart = np.bitwise_count(short[at:at + step, None] ^ sketch[None]).sum(axis=2, dtype=np.int64)
-                a, b = size[i][:, None], size[other][None]
-                ok = (apart * (100 + percent) <= (a + b) * (100 - percent)) & (label[i][:, None] != label[other])
-                ok &= np.minimum(a, b) * 100 >= np.maximum(a, b) * percent
-                ok &= (side[i][:, None] != side[other]) | (side[i][:, None] == 0)
-                x, y = np.nonzero(ok)
-                found.append(np.stack([ids[i[x]], ids[other[y]]], axis=1))
+                apart = np.zeros((len(i), len(other)), np.int64)
+                for mine, theirs in zip(short[at:at + step].T, words):
+                    apart += np.bitwise_count(mine[:, None] ^ theirs)
+                x, y = np.nonzero(apart * (100 + percent) <= bound[i][:, None] + bound[other])
+                a, b = i[x], other[y]
+                ok = (label[a] != label[b]) & ((side[a] != side[b]) | (side[a] == 0))
+                ok &= np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
+                found.append(np.stack([ids[a[ok]], ids[b[ok]]], axis=1))
         pairs = np.concatenate(found)
         pairs = np.unique(np.sort(pairs, axis=1), axis=0)
         return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
