@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 
 from tripmart.llm import brown_lm, exact_dedup, jaccard_join, license_scan, neighbours, packing, perplexity, pieces
 from tripmart.llm import range_coder, token_files, url_filter
@@ -144,9 +145,21 @@ def test_pieces_decode_to_the_same_text(spark, docs, rows):
         back = pieces.decode(pieces.encode(docs, path, lexicon_words=held), path).collect()
         assert sorted((r.doc_id, r.text) for r in back) == sorted((i, t or "") for i, t, *_ in rows)
     model = pieces.Pieces.load(path)
-    some = [" the", " reading", "\nabc", " é漢字x", " ", "a", " \U0001f98f!"]
+    some = [" the", " reading", "\nabc", " é漢字x", " ", "a", " \U0001f98f!", " committee", "   x"]
     for r in pieces.segment_words(spark.createDataFrame([(w,) for w in some], "word string"), model).collect():
-        assert pieces._with_bytes(r.ids, r.raw, model) == model.segment(r.word)
+        assert r.ids == model.segment(r.word)
+
+
+def test_pieces_are_those_of_the_model(spark):
+    path, rng = tokenizer_path(pieces.MODEL), random.Random(6)
+    parts = ["committee", "the", "international", "Über", "été", " ", " ", "  ", "\n", "\t", "12", "漢字", "▁", "\U0001f98f",
+             ".", "tion", "x" * 70, "\u3000", "<s>", "<0x0A>"]
+    texts = ["The committee", *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(500))]
+    own = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    want = {r.doc_id: own.encode(r.text) for r in texts.collect()}
+    for held in (pieces.LEXICON_WORDS, 5):
+        assert {r.doc_id: r.ids for r in pieces.encode(texts, path, lexicon_words=held).collect()} == want
 
 
 def test_language_model_scores(docs, no_docs, rows):

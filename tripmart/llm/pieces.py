@@ -1,21 +1,24 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-A text is cut before every space and line break. For each distinct word of the
-corpus the substrings up to the longest piece's length are exploded and joined
-to the piece table; the matches are the edges of the word's lattice, and a fold
-over them keeps the best-scored way to every position (Viterbi). Documents then
+A text is cut where no piece can reach across: before a run of spaces and before
+every line break. For each distinct word of the corpus the substrings up to the
+longest piece's length are exploded and joined to the piece table; the matches
+are the edges of the word's lattice. The model is a byte-pair one, so its scores
+are the ranks of merges: starting from single characters, the best-ranked edge
+that joins two neighbouring parts is taken until none is left. Documents then
 look their words up. Words seen too rarely for the bounded lexicon, and very
-long ones, get the same segmentation where they stand.
+long ones, get the same merges where they stand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.encoding import tokenizer_path
@@ -29,6 +32,29 @@ LEXICON_WORDS = 1 << 22
 LONGEST_WORD = 64
 
 
+def merge(size: int, score: Callable[[tuple[int, int]], float | None]) -> list[tuple[int, int]]:
+    """Spans of ``size`` characters that are left after all merges of neighbouring ones.
+
+    ``score`` gives the score of the piece on a span, or None. The merge with the
+    highest score comes first, of equal ones the leftmost.
+    """
+    stop, before = list(range(1, size + 1)), list(range(-1, size))
+    ways = [(-rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := score((i, i + 2))) is not None]
+    heapify(ways)
+    while ways:
+        _, start, middle, end = heappop(ways)
+        if stop[start] != middle or stop[middle] != end:
+            continue
+        stop[start], stop[middle] = end, 0
+        if end < size:
+            before[end] = start
+            if (rank := score((start, stop[end]))) is not None:
+                heappush(ways, (-rank, start, end, stop[end]))
+        if start and (rank := score((before[start], end))) is not None:
+            heappush(ways, (-rank, before[start], start, end))
+    return [(start, end) for start, end in enumerate(stop) if end]
+
+
 @dataclass
 class Pieces:
     """The piece table of a model: normal pieces with their scores, and the ids of single bytes."""
@@ -60,43 +86,29 @@ class Pieces:
     def longest(self) -> int:
         return max(map(len, self.ids))
 
-    @property
-    def byte_score(self) -> float:
-        """Score of one byte of a character without a piece: below that of every piece."""
-        return min(self.scores.values()) - 10.0
-
     def segment(self, word: str) -> list[int]:
-        """Best-scored pieces of one word; of equal ones, those with the earliest last start."""
-        word, longest, byte_score = word.replace(" ", SPACE), self.longest_piece, self.lowest
-        best, back = [0.0], [(0, None)]
-        for end in range(1, len(word) + 1):
-            top, way = -np.inf, (end - 1, None)
-            for start in range(max(0, end - longest), end):
-                piece = word[start:end]
-                score = self.scores.get(piece)
-                if score is None:
-                    if end - start > 1:
-                        continue
-                    score = byte_score * len(piece.encode())
-                if best[start] + score > top:
-                    top, way = best[start] + score, (start, self.ids.get(piece))
-            best.append(top)
-            back.append(way)
-        out, end = [], len(word)
-        while end:
-            start, piece = back[end]
-            out.append([self.byte_ids[b] for b in word[start:end].encode()] if piece is None else [piece])
-            end = start
-        return [i for part in reversed(out) for i in part]
-
-    def __post_init__(self) -> None:
-        self.longest_piece, self.lowest = self.longest, self.byte_score
+        """Ids of one word after the model's merges."""
+        word = word.replace(" ", SPACE)
+        return self.spell(word, merge(len(word), lambda span: self.scores.get(word[span[0]:span[1]])))
+
+    def spell(self, word: str, spans: list[tuple[int, int]]) -> list[int]:
+        """Ids of the spans of ``word``; a character without a piece gives its bytes."""
+        out = []
+        for start, end in spans:
+            piece = self.ids.get(word[start:end])
+            out += [self.byte_ids[b] for b in word[start:end].encode()] if piece is None else [piece]
+        return out
 
 
 def _words(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans of a slice's words, each from a space or line break to the next, and the words per row."""
+    """Spans of a slice's words, each from a run of spaces or a line break to the next, and the words per row."""
+    space = s.data == 0x20
+    # the space mark itself may stand in a text, and then belongs to the run
+    mark = np.zeros(len(s.data), bool)
+    mark[2:] = (s.data[:-2] == 0xE2) & (s.data[1:-1] == 0x96) & (s.data[2:] == 0x81)
     cut = np.zeros(len(s.data) + 1, bool)
-    cut[:-1] = (s.data == 0x20) | (s.data == 0x0A)
+    cut[:-1] = space | (s.data == 0x0A)
+    cut[1:-1] &= ~(space[1:] & (space | mark)[:-1])
     cut[s.borders] = True
     at = np.flatnonzero(cut)
     return at[:-1], at[1:], np.diff(np.searchsorted(at[:-1], s.borders))
@@ -104,7 +116,7 @@ def _words(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for s in slices(batch.column(0), 16 << 20):
+        for s in slices(batch.column(0)):
             start, end, _ = _words(s)
             _, first, n = np.unique(hash_spans(s.data, start, end), return_index=True, return_counts=True)
             raw = s.data.tobytes()
@@ -112,47 +124,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n)], names=["word", "n"])
 
 
+def _merge_edges(pieces: Pieces):
+    """Apply the merges of each word's lattice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = batch.column("edges")
+            start, end, score = (x.to_pylist() for x in edges.flatten().flatten())
+            ends, first, ids = np.cumsum(edges.value_lengths().to_numpy()).tolist(), 0, []
+            for word, last in zip(batch.column("word").to_pylist(), ends):
+                lattice = dict(zip(zip(start[first:last], end[first:last]), score[first:last]))
+                ids.append(pieces.spell(word.replace(" ", SPACE), merge(len(word), lattice.get)))
+                first = last
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))],
+                                             names=["word", "ids"])
+    return run
+
+
 def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``(word, ids)`` for every row of ``words(word)``; words must be distinct and not empty."""
     spark = words.sparkSession
     table = F.broadcast(spark.createDataFrame(pa.table({
-        "piece": list(pieces.ids), "id": pa.array(pieces.ids.values(), pa.int32()),
-        "score": pa.array([pieces.scores[p] for p in pieces.ids], pa.float64())})))
+        "piece": list(pieces.scores), "score": pa.array(pieces.scores.values(), pa.float64())})))
     size = F.length("plain")
+    edge = F.struct((F.col("start") - 1).alias("start"), (F.col("start") + F.col("n") - 1).alias("end"), "score")
     edges = (words.withColumn("plain", F.translate("word", " ", SPACE))
              .select("word", "plain", F.explode(F.sequence(F.lit(1), size)).alias("start"))
              .select("word", "plain", "start", F.explode(F.sequence(
                  F.lit(1), F.least(F.lit(pieces.longest), size - F.col("start") + 1))).alias("n"))
              .select("word", "start", "n", F.substring("plain", F.col("start"), F.col("n")).alias("piece"))
-             .join(table, "piece", "left").filter("id IS NOT NULL OR n = 1")
-             .select("word", F.struct(
-                 (F.col("start") + F.col("n")).alias("end"), "start",
-                 F.coalesce("score", F.octet_length("piece") * pieces.byte_score).alias("score"),
-                 F.coalesce("id", F.lit(-1)).alias("id"),
-                 F.when(F.col("id").isNull(), F.col("piece")).alias("raw")).alias("edge")))
-
-    def step(ways: Column, edge: Column) -> Column:
-        """``ways[k]`` is the best way to position k + 1; edges come by their end."""
-        before = F.get(ways, edge["start"] - 1)
-        way = F.struct((before["score"] + edge["score"]).alias("score"),
-                       F.concat(before["ids"], F.array(edge["id"])).alias("ids"),
-                       F.concat(before["raw"], F.coalesce(edge["raw"], F.lit(""))).alias("raw"))
-        known = F.size(ways)
-        return (F.when(edge["end"] > known, F.concat(ways, F.array(way)))
-                .when(way["score"] > F.get(ways, known - 1)["score"],
-                      F.concat(F.slice(ways, 1, known - 1), F.array(way)))
-                .otherwise(ways))
-
-    first = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"),
-                             F.lit("").alias("raw")))
-    best = F.aggregate(F.array_sort(F.collect_list("edge")), first, step, lambda ways: F.element_at(ways, -1))
-    return edges.groupBy("word").agg(best.alias("best")).select("word", "best.ids", "best.raw")
-
-
-def _with_bytes(ids: list[int], raw: str, pieces: Pieces) -> list[int]:
-    """Put the bytes of characters without a piece (marked -1, in order in ``raw``) in their places."""
-    left = iter(raw)
-    return [j for i in ids for j in ((i,) if i >= 0 else [pieces.byte_ids[b] for b in next(left).encode()])]
+             .join(table, "piece", "left").filter("score IS NOT NULL OR n = 1")
+             .select("word", F.when(F.col("score").isNotNull() & (F.col("n") > 1), edge).alias("edge")))
+    return (edges.groupBy("word").agg(F.collect_list("edge").alias("edges"))
+            .mapInArrow(_merge_edges(pieces), "word string, ids array<int>"))
 
 
 def _encode(shared):
@@ -189,9 +193,9 @@ def _encode(shared):
 
 def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
            lexicon_words: int = LEXICON_WORDS) -> DataFrame:
-    """``doc_id, n_pieces, ids``: every document as pieces of the SentencePiece model at ``path``.
+    """``doc_id, n_pieces, ids``: every document as pieces of the byte-pair SentencePiece model at ``path``.
 
-    A text gets a space before it, as the model's own encoder gives it. Null and
+    The ids are those of the model's own encoder. A text gets a space before it, as that encoder gives it. Null and
     empty texts have no pieces. Characters without a piece become their bytes,
     so decoding always restores the text. Repeated rows are encoded each; other
     columns are ignored.
@@ -218,12 +222,6 @@ def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
     flat = ids.flatten().to_numpy().astype(np.int32)
     known = np.concatenate(hashes)
     begin = np.cumsum(size) - size
-    odd = np.flatnonzero(np.array([bool(x) for x in lexicon["raw"].to_pylist()], bool))
-    if len(odd):
-        spelled = [_with_bytes(ids[int(i)].as_py(), lexicon["raw"][int(i)].as_py(), pieces) for i in odd]
-        size[odd] = [len(x) for x in spelled]
-        begin[odd] = len(flat) + np.cumsum(size[odd]) - size[odd]
-        flat = np.append(flat, np.array([i for x in spelled for i in x], np.int32))
     order = np.argsort(known)
     shared = spark.sparkContext.broadcast((pieces, known[order], begin[order], size[order], flat))
     kind = docs.schema["doc_id"].dataType.simpleString()
