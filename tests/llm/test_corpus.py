@@ -230,3 +230,20 @@ def test_shouting_and_stutter_are_rejected(spark):
     assert not any(kept[i] for i in (1000, 1001, 1002)) and kept[1003] and kept[1004]
     assert sum(kept[i] for i, *_ in good) >= 290
     assert all(r.kept for r in perplexity.judge_quality(docs, labels.limit(0)).collect())
+    # the same made-up texts, where ids are missing or shared
+    loose = spark.createDataFrame([(None, *good[1][1:]), (None, *bad[0][1:]), (7000, *good[3][1:]), (7000, *bad[1][1:])],
+                                  docs.schema)
+    left = perplexity.keep_good(docs.unionByName(loose), labels).filter("doc_id IS NULL OR doc_id = 7000").collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, good[1][2]), (7000, good[3][2])}
+
+
+def test_copies_without_ids_take_no_other_text_along(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    near = texts[0] + " more"
+    docs = spark.createDataFrame([(1, texts[0]), (None, texts[0]), (None, texts[1]), (2, texts[2]), (2, texts[3]),
+                                  (3, texts[3]), (None, texts[1])], "doc_id long, text string")
+    got = exact_dedup.drop_exact_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, texts[1]), (1, texts[0]), (2, texts[2]), (2, texts[3])]
+    docs = spark.createDataFrame([(1, texts[0]), (None, near), (None, texts[1]), (5, texts[2]), (5, near)], docs.schema)
+    got = jaccard_join.drop_near_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, texts[1]), (1, texts[0]), (5, texts[2])]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.llm.bloom import drop_listed, keep_listed
-from tripmart.llm.store import stored
+from tripmart.llm.store import stored, with_row_keys
 
 SPACES = b" \t\n\x0b\x0c\r"
 OWNER_DOCS = 1 << 18
@@ -158,16 +158,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each group of equal texts, all columns unchanged.
 
-    Rows that repeat an id and its text in full are copies too: one stays.
+    Each row is judged by its own text, also where ids are missing or shared.
     """
-    verdict = stored(exact_duplicates(docs, id_col, text_col), "copies")
-    repeated = verdict.filter("kept AND group_size > 1").groupBy("doc_id").count().filter("count > 1")
-    kept = drop_listed(docs, id_col, verdict.filter("NOT kept"), "doc_id")
-    again = stored(repeated.select("doc_id"), "repeated")
-    if again.isEmpty():
-        return kept
-    return drop_listed(kept, id_col, again, "doc_id").unionByName(
-        keep_listed(kept, id_col, again, "doc_id").dropDuplicates([id_col, text_col]))
+    rows = with_row_keys(docs, id_col)
+    verdict = stored(exact_duplicates(rows, "_row", text_col), "copies")
+    return drop_listed(rows, "_row", verdict.filter("NOT kept"), "doc_id").drop("_row")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.bloom import drop_listed, keep_listed
 from tripmart.llm.components import components
-from tripmart.llm.store import stored
+from tripmart.llm.store import stored, with_row_keys
 from tripmart.llm.words import Slice, hash_spans, lower_ascii, mix, run_hashes, slices, word_spans
 
 WIDTH = 5
@@ -388,9 +388,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of similar ones, all columns unchanged."""
-    groups = stored(near_duplicates(docs, id_col, text_col), "near")
-    return drop_listed(docs, id_col, groups.filter("doc_id <> component_id"), "doc_id")
+    """``docs`` with one document of each group of similar ones, all columns unchanged.
+
+    Each row is judged by its own text, also where ids are missing or shared.
+    """
+    rows = with_row_keys(docs, id_col)
+    groups = stored(near_duplicates(rows, "_row", text_col), "near")
+    return drop_listed(rows, "_row", groups.filter("NOT doc_id <=> component_id"), "doc_id").drop("_row")
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.session import scratch_path
 
@@ -15,3 +16,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, id_col: str) -> DataFrame:
+    """``df`` stored with a column ``_row`` that is different in every row.
+
+    Keys are in the order of ``id_col``, null last, so the smallest key of some
+    rows belongs to their smallest id. Ids may be missing or repeated.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                   F.monotonically_increasing_id().alias("place"))
+    return stored(df.withColumn("_row", key), "rows")
