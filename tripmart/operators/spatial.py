@@ -68,7 +68,7 @@ def zone_edges(zones: DataFrame) -> DataFrame:
     )
 
 
-def _crossings(edges: str, px: str, py: str) -> str:
+def crossings(edges: str, px: str, py: str) -> str:
     """SQL: number of edges crossed by the eastward ray from (px, py)."""
     return (
         f"size(filter({edges}, e -> ((e.ay > {py}) != (e.by > {py})) and "
@@ -115,7 +115,7 @@ def zone_cells(zones: DataFrame, cell_deg: float) -> DataFrame:
         "and least(e.ay, e.by) <= y1 and greatest(e.ay, e.by) >= y0)"
     ))
     center_inside = F.expr(
-        _crossings("edges", "((x0 + x1) / 2)", "((y0 + y1) / 2)") + " % 2 = 1"
+        crossings("edges", "((x0 + x1) / 2)", "((y0 + y1) / 2)") + " % 2 = 1"
     )
     cells = cells.where(F.col("mixed") | center_inside)
     entry = F.struct(
@@ -216,7 +216,7 @@ class GridIndex:
         )
         px, py = "_pt.lon", "_pt.lat"
         z_on_edge = _on_edge("z.edges", px, py)
-        contained = f"z.full or (not {z_on_edge} and {_crossings('z.edges', px, py)} % 2 = 1)"
+        contained = f"z.full or (not {z_on_edge} and {crossings('z.edges', px, py)} % 2 = 1)"
         zone_id = F.expr(
             f"array_min(transform(filter(coalesce(zones, {_EMPTY_ZONES}), z -> {contained}), "
             "z -> z.zone_id))"
