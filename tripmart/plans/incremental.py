@@ -8,9 +8,8 @@ The stored state under one folder, where every write goes to a new
 * ``manifest/v=<fold>/attempt=<id>``, numbered in the order of folding: the folder holding each month's facts,
   and which batches are applied. The newest committed manifest is the current
   state, so a batch takes effect only when its manifest is committed.
-* ``ledger/batch=<b>/attempt=<id>/pickup_month=<m>``: trip ids each applied
-  batch folded. A re-sent copy is identical, so it has the same pickup month,
-  and the check for folded trips reads only the months the batch touches.
+* ``ledger/batch=<b>/attempt=<id>``: trip ids each applied batch brought. A
+  re-sent trip is found there whatever its other values are.
 * ``dim_taxi/first_batch=<b>/attempt=<id>``: taxi keys of licenses first seen
   in batch b.
 
@@ -30,8 +29,8 @@ from tripmart.functions import timecols as tc
 from tripmart.operators.keys import assign_keys
 from tripmart.plans.base import Warehouse
 from tripmart.schemas import FACT_MEASURES
-from tripmart.session import (committed_attempt, list_dirs, new_attempt, read_parquet_folders,
-                              scratch_path)
+from tripmart.session import (broadcast_if_small, committed_attempt, list_dirs, materialize, new_attempt,
+                              read_parquet_folders, scratch_path)
 from tripmart.sources.tables import read_table
 
 FACT_KEYS_BY_LICENSE = ["time_id", "location_id", "license"]
@@ -53,6 +52,12 @@ def batch_months_touched(spark: SparkSession, base_dir: str, rules: Rules = Rule
         F.count(F.lit(1)).cast("long").alias("n_trips"))
 
 
+def without_seen(trips: DataFrame, seen: DataFrame) -> DataFrame:
+    """``trips`` whose trip_id is not in ``seen``; of the long list, only ids that ``trips`` has too are shuffled."""
+    again = seen.select("trip_id").join(broadcast_if_small(trips.select("trip_id")), "trip_id", "left_semi")
+    return trips.join(again, "trip_id", "left_anti")
+
+
 def _month(col_s: str):
     return F.date_format(tc.month_start(col_s), "yyyy-MM")
 
@@ -125,18 +130,13 @@ class FactStore:
         if batch_id in applied:
             return
         wh = self.wh.with_trips(trips)
-        one = wh.trips.withColumn("pickup_month", _month(tc.local_seconds("initial_ts", wh.rules.tz)))
+        one = wh.trips
         old = self.manifest()
-        if old is not None:
-            touched = [r["pickup_month"] for r in
-                       one.where(F.col("pickup_month").isNotNull())
-                       .select("pickup_month").distinct().collect()]
-            seen = [p for p in (committed_attempt(self.spark, self._path("ledger", f"batch={b}"))
-                                for b in sorted(applied)) if p]
-            if seen and touched:
-                ledger = read_parquet_folders(self.spark, seen).where(
-                    F.col("pickup_month").isin(touched)).select("trip_id")
-                one = one.join(ledger, "trip_id", "left_anti")
+        seen = [p for p in (committed_attempt(self.spark, self._path("ledger", f"batch={b}"))
+                            for b in sorted(applied)) if p]
+        if seen:
+            one = without_seen(one, read_parquet_folders(self.spark, seen, "trip_id bigint"))
+        one = materialize(one)
         wh.__dict__["trips"] = one
         kept = wh.clean.withColumn("pickup_month", _month("pickup_local_s"))
         kept = kept.persist()
@@ -174,8 +174,8 @@ class FactStore:
             facts_path = new_attempt(self._path("facts", f"v={batch_id}"))
             merged.write.partitionBy("pickup_month").parquet(facts_path)
             rows += [(m, batch_id, f"{facts_path}/pickup_month={m}") for m in months]
-        self._step(self._path("ledger", f"batch={batch_id}"), lambda path: kept.select(
-            "trip_id", "pickup_month").write.partitionBy("pickup_month").parquet(path))
+        self._step(self._path("ledger", f"batch={batch_id}"),
+                   lambda path: one.select("trip_id").write.parquet(path))
         # publish the new manifest last: until then the old state stays current
         done = sorted(applied | {batch_id})
         self.spark.createDataFrame(
