@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.config import Rules
+from tripmart.plans import base as warehouse
 from tripmart.plans import models, reports, storage
 from tripmart.plans.activity import od_hourly_profile, od_parish_matrix, stand_demand_gap, stand_pickups
 from tripmart.plans.approx import approx_distinct_taxis_by_hour
@@ -32,6 +33,19 @@ def test_new_trip_files_are_seen_in_the_same_session(spark, data_root, tmp_path)
     assert before < after == whole
 
 
+def test_a_second_report_places_no_trip(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.001")
+    first = reports.trips_by_hour(spark, base).collect()
+    monkeypatch.setattr(warehouse, "_OPEN", {})  # as in a new process
+
+    def locate_trips(*args):
+        raise AssertionError("trips are placed again")
+
+    monkeypatch.setattr(Warehouse, "locate_trips", locate_trips)
+    assert reports.trips_by_hour(spark, base).collect() == first
+    assert reports.top_parishes(spark, base).count() == 5 and reports.trips_by_weekday(spark, base).count() == 7
+
+
 def test_a_late_batch_is_not_lost(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.001")
     batches = read_table(spark, base, "trip_batches")

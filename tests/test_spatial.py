@@ -6,6 +6,8 @@ a hole, a small row lying inside another row, and an island.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,24 @@ def test_index_matches_brute_force(spark, cell_deg):
     assert all(r["q_in_area"] is None and r["q_stand_id"] is None for r in missing)
 
 
+def test_a_busy_cell_is_split_without_broadcast(spark):
+    pts = probe_points() + [pt(0.5 + i * 1e-6, 0.5) for i in range(1000)]
+    points = points_df(spark, pts)
+    small = build_index(zones_df(spark), None, 0.02, 0.0)
+    large = replace(small, broadcast=False, cell_points=50)
+    want = {tuple(r) for r in small.lookup(points, "p", "q_").collect()}
+    placed = large.lookup(points, "p", "q_")
+    assert {tuple(r) for r in placed.collect()} == want and placed.count() == len(want)
+    # two thirds of the points share a cell, yet no task places most of them
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = large.lookup(points, "p", "q_").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert max(r["count"] for r in tasks) < 0.4 * len(want)
+
+
 def test_dissolve_covers_the_union(spark):
     outline = dissolve(zones_df(spark)).collect()
     assert [r["district"] for r in outline] == ["D"]

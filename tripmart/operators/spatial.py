@@ -29,11 +29,15 @@ from pyspark.sql import functions as F
 
 from tripmart.config import BROADCAST_MAX_ROWS, EARTH_RADIUS_M
 from tripmart.functions.geo import cell_of, haversine_sql
+from tripmart.operators.skew import split_busy
 
 # Relative widening of cells, so that rounding at a cell border can only add
 # candidate edges, never lose one.
 _EPS_FRACTION = 1e-6
 
+# Points of one cell that one task places when the index is not broadcast.
+CELL_POINTS = 1_000_000
+
 _EMPTY_ZONES = (
     "cast(array() as array<struct<zone_id:bigint,full:boolean,"
     "edges:array<struct<ax:double,ay:double,bx:double,by:double>>>>)"
@@ -184,12 +188,17 @@ def stand_cells(stands: DataFrame, cell_deg: float, radius_m: float,
 
 @dataclass
 class GridIndex:
-    """A cell table plus how to join it: (cx, cy, zones, outer, stands)."""
+    """A cell table plus how to join it: (cx, cy, zones, outer, stands).
+
+    An index too large to broadcast is joined with a shuffle, in which cells
+    with more than ``cell_points`` points are split over several tasks.
+    """
 
     cells: DataFrame
     cell_deg: float
     radius_m: float
     broadcast: bool
+    cell_points: int = CELL_POINTS
 
     def lookup(self, df: DataFrame, point: str, prefix: str) -> DataFrame:
         """Add placement columns for ``point`` to ``df``, named ``prefix`` + field.
@@ -201,19 +210,20 @@ class GridIndex:
         stand strictly within the radius, ties to the lowest id).
         """
         cells = self.cells.select(
-            F.col("cx").alias("_icx"), F.col("cy").alias("_icy"), "zones", "outer", "stands"
+            F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "zones", "outer", "stands"
         )
-        if self.broadcast:
-            cells = F.broadcast(cells)
         pt = F.col(point)
         keyed = df.withColumns({
             "_pt": pt,
             "_cx": cell_of(pt["lon"], self.cell_deg),
             "_cy": cell_of(pt["lat"], self.cell_deg),
         })
-        j = keyed.join(
-            cells, (F.col("_cx") == F.col("_icx")) & (F.col("_cy") == F.col("_icy")), "left"
-        )
+        keys = ["_cx", "_cy"]
+        if self.broadcast:
+            j = keyed.join(F.broadcast(cells), keys, "left")
+        else:
+            keyed, cells = split_busy(keyed, cells, keys, self.cell_points)
+            j = keyed.join(cells, [*keys, "_part"], "left").drop("_part")
         px, py = "_pt.lon", "_pt.lat"
         z_on_edge = _on_edge("z.edges", px, py)
         contained = f"z.full or (not {z_on_edge} and {crossings('z.edges', px, py)} % 2 = 1)"
@@ -241,7 +251,7 @@ class GridIndex:
             f"{prefix}stand_id": F.when(valid, best["id"]),
             f"{prefix}stand_distance_m": F.when(valid, best["d"]),
         })
-        return out.drop("_pt", "_cx", "_cy", "_icx", "_icy", "zones", "outer", "stands",
+        return out.drop("_pt", "_cx", "_cy", "zones", "outer", "stands",
                         "_zid", "_onb", "_inr")
 
 

@@ -25,11 +25,8 @@ def _names(wh: Warehouse, prefix: str = "") -> DataFrame:
 
 
 def _ends_per_location(wh: Warehouse) -> DataFrame:
-    pick = F.col("side") == "initial"
-    return wh.endpoints.groupBy("location_id").agg(
-        F.sum(F.when(pick, 1).otherwise(0)).cast("long").alias("n_pickups"),
-        F.sum(F.when(pick, 0).otherwise(1)).cast("long").alias("n_dropoffs"),
-    )
+    return wh.stored_sums.groupBy("location_id").agg(
+        F.sum("n_services_initial").alias("n_pickups"), F.sum("n_services_final").alias("n_dropoffs"))
 
 
 def parish_activity(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
@@ -50,7 +47,7 @@ def parish_activity(spark: SparkSession, base_dir: str, rules: Rules = Rules())
 def municipality_rollup(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Trip ends rolled up from parish to municipality to a grand total."""
     wh = Warehouse.open(spark, base_dir, rules)
-    per_loc = wh.endpoints.groupBy("location_id").agg(F.count(F.lit(1)).alias("n"))
+    per_loc = _ends_per_location(wh).select("location_id", (F.col("n_pickups") + F.col("n_dropoffs")).alias("n"))
     named = per_loc.join(_names(wh), "location_id")
     rolled = named.rollup("municipality", "parish").agg(
         F.sum("n").cast("long").alias("n_services"), F.grouping_id().alias("_g"))

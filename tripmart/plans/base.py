@@ -12,11 +12,14 @@ derives everything the queries share, each as one lazy DataFrame:
 * ``facts``: the star's fact table.
 
 Trips cross the network once to collapse copies, once (pre-aggregated) to be
-summed into facts, and never for placement: the grid index is broadcast.
+summed into facts, and never for placement: the grid index is broadcast. The
+sums are stored under a name that follows from the input files and the rules,
+so each report on the same inputs reads them instead of placing trips again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +30,13 @@ from tripmart.functions import timecols as tc
 from tripmart.functions.geo import haversine_m, point_ok
 from tripmart.operators.keys import assign_keys
 from tripmart.operators.spatial import GridIndex, build_index
-from tripmart.session import broadcast_if_small, input_files
+from tripmart.session import (broadcast_if_small, committed_attempt, input_files, materialize, new_attempt,
+                              shared_folder)
 from tripmart.sources.tables import read_table, table_path
 
 _OPEN: dict = {}
-
+# Number of the stored sums' layout and meaning; a new one leaves older stores unused.
+STORED_SUMS = 1
 
 _POINTS = ("initial_point", "final_point")
 
@@ -87,6 +92,7 @@ class Warehouse:
         self.stands = stands
         self.zones = zones
         self.rules = rules
+        self.store_name: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, base_dir: str, rules: Rules = Rules(),
@@ -107,6 +113,7 @@ class Warehouse:
             wh = cls(spark, read_table(spark, base_dir, "trips"),
                      read_table(spark, base_dir, "stands"),
                      read_table(spark, base_dir, "zones"), rules)
+            wh.store_name = hashlib.sha256(repr((STORED_SUMS, files, rules)).encode()).hexdigest()
             _OPEN[key] = (files, wh)
         return wh
 
@@ -229,7 +236,8 @@ class Warehouse:
     @cached_property
     def dim_taxi(self) -> DataFrame:
         """One row per license of a kept trip, numbered from 1 in license order."""
-        licenses = self.clean.select("license").distinct()
+        # every kept trip is in the facts, so their licenses serve where they are at hand
+        licenses = self.__dict__.get("stored_sums", self.clean).select("license").distinct()
         return assign_keys(licenses, ["license"], "taxi_id").select("taxi_id", "license")
 
     @cached_property
@@ -332,11 +340,23 @@ class Warehouse:
     def facts_by_license(self) -> DataFrame:
         return self.facts_by_license_of(self.endpoints)
 
+    @cached_property
+    def stored_sums(self) -> DataFrame:
+        """``facts_by_license``, placed and summed once and read from the shared folder after that."""
+        if self.store_name is None:
+            return materialize(self.facts_by_license)
+        folder = f"{shared_folder(self.spark)}/tripmart-facts-{self.store_name}"
+        path = committed_attempt(self.spark, folder)
+        if path is None:
+            path = new_attempt(folder)
+            self.facts_by_license.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def facts(self) -> DataFrame:
         """The fact table keyed by (time_id, location_id, taxi_id)."""
-        taxis = broadcast_if_small(self.dim_taxi)
-        return self.facts_by_license.join(taxis, "license").select(
+        sums = self.stored_sums
+        return sums.join(broadcast_if_small(self.dim_taxi), "license").select(
             "time_id", "location_id", "taxi_id",
             "n_services_initial", "sum_duration_initial", "sum_distance_initial",
             "n_services_final", "sum_duration_final", "sum_distance_final",

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tripmart.config import EARTH_RADIUS_M, Rules
 from tripmart.functions import timecols as tc
 from tripmart.functions.geo import haversine_m
+from tripmart.operators.skew import split_busy
 from tripmart.plans.base import Warehouse
-from tripmart.session import broadcast_if_small, materialize
+from tripmart.session import materialize
 
 # Two trips could share a taxi when they start at most so far apart in time ...
 SHARE_SECONDS = 600
@@ -98,14 +99,10 @@ def count_partners(trips: DataFrame, max_seconds: int = SHARE_SECONDS, max_metre
         sent = (sent.withColumn(f"{end}_x", F.explode(_cells(lon, wide, side, around)))
                 .withColumn(f"{end}_y", F.explode(_cells(lat, F.lit(degrees), side))))
         keys += [f"{end}_x", f"{end}_y"]
-    busy = broadcast_if_small(home.groupBy(*keys).count().where(F.col("count") > cell_trips)
-                              .select(*keys, F.ceil(F.col("count") / cell_trips).alias("parts")))
-    parts = F.coalesce("parts", F.lit(1).cast("long"))
-    home = home.join(busy, keys, "left").withColumn("part", F.pmod(F.xxhash64("trip_id"), parts)).drop("parts")
-    sent = (sent.join(busy, keys, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-            .select(*keys, "part", *[F.col(c).alias(f"other_{c}") for c in trips.columns]))
+    sent = sent.select(*keys, *[F.col(c).alias(f"other_{c}") for c in trips.columns])
+    home, sent = split_busy(home, sent, keys, cell_trips)
     near = [haversine_m(f"{end}_point", f"other_{end}_point") <= max_metres for end in ("initial", "final")]
-    return (home.join(sent, [*keys, "part"])
+    return (home.join(sent, [*keys, "_part"])
             .where((F.col("trip_id") != F.col("other_trip_id"))
                    & (F.abs(F.col("initial_ts") - F.col("other_initial_ts")) <= max_seconds))
             .where(near[0] & near[1]).groupBy("trip_id").agg(F.count(F.lit(1)).alias("n_partners")))

@@ -2,10 +2,10 @@
 
 Each report is written once against a *pickups* table with columns
 ``_s`` (pickup wall-clock seconds, or the start of the pickup hour), ``n``
-(trips), ``dur`` (seconds) and ``dist`` (whole metres). That table comes either
-straight from the kept trips (one row per trip) or from the stored facts joined
-to the time dimension (one row per fact row), and both give the same figures,
-since facts are sums over trips filed under their pickup hour.
+(trips), ``dur`` (seconds) and ``dist`` (whole metres). It comes from the stored
+facts joined to the time dimension: facts are sums over trips filed under their
+pickup hour, so a report gives the same figures as over the trips themselves,
+and no report places trips that an earlier one has placed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.config import HOLIDAYS, TOP_PARISHES, WEEKDAY_LABELS, Rules
 from tripmart.functions import timecols as tc
 from tripmart.plans.base import Warehouse
+from tripmart.session import broadcast_if_small
 
 
 # DuckDB SQL stating five reports over a view ``clean_trips`` of the kept
@@ -59,17 +60,9 @@ FROM clean_trips GROUP BY 1
 
 # ---------------------------------------------------------------- pickup sources
 
-def pickups_from_trips(clean: DataFrame) -> DataFrame:
-    """One pickups row per kept trip."""
-    return clean.select(
-        F.col("pickup_local_s").alias("_s"), F.lit(1).cast("long").alias("n"),
-        F.col("duration").alias("dur"), F.col("distance_whole").alias("dist"),
-    )
-
-
 def pickups_from_facts(facts: DataFrame, dim_time: DataFrame) -> DataFrame:
     """One pickups row per fact row with pickups, through the time dimension."""
-    hours = F.broadcast(dim_time.select(
+    hours = broadcast_if_small(dim_time.select(
         "time_id", F.timestamp_diff("SECOND", F.expr(tc.EPOCH_NTZ), F.col("hour_ts")).alias("_s")
     ))
     return facts.where(F.col("n_services_initial") > 0).join(hours, "time_id").select(
@@ -79,7 +72,8 @@ def pickups_from_facts(facts: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 
 def _pickups(spark: SparkSession, base_dir: str, rules: Rules) -> DataFrame:
-    return pickups_from_trips(Warehouse.open(spark, base_dir, rules).clean)
+    wh = Warehouse.open(spark, base_dir, rules)
+    return pickups_from_facts(wh.stored_sums, wh.dim_time)
 
 
 # ---------------------------------------------------------------- reports on pickups
@@ -130,7 +124,7 @@ def hour_speeds(p: DataFrame) -> DataFrame:
 def top_parish_names(ends_per_location: DataFrame, dim_location: DataFrame,
                      k: int = TOP_PARISHES) -> DataFrame:
     """The k parish names with most trip ends (namesakes merged, OUTSIDE included)."""
-    by_name = ends_per_location.join(F.broadcast(dim_location.select("location_id", "parish")),
+    by_name = ends_per_location.join(broadcast_if_small(dim_location.select("location_id", "parish")),
                                      "location_id").groupBy("parish").agg(
         F.sum("n").cast("long").alias("n_services"))
     top = by_name.orderBy(F.desc("n_services"), F.asc("parish")).limit(k)
@@ -168,7 +162,8 @@ def speed_by_hour(spark: SparkSession, base_dir: str, rules: Rules = Rules()) ->
 def top_parishes(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
     """The five parish names with most pickups plus drop-offs, OUTSIDE included."""
     wh = Warehouse.open(spark, base_dir, rules)
-    per_loc = wh.endpoints.groupBy("location_id").agg(F.count(F.lit(1)).alias("n"))
+    per_loc = wh.stored_sums.groupBy("location_id").agg(
+        (F.sum("n_services_initial") + F.sum("n_services_final")).alias("n"))
     return top_parish_names(per_loc, wh.dim_location)
 
 
@@ -208,7 +203,7 @@ def holiday_vs_other_days(spark: SparkSession, base_dir: str, rules: Rules = Rul
 
     days = wh.dim_time.select(F.to_date("hour_ts").alias("day")).distinct()
     days = days.groupBy(kind(F.col("day")).alias("kind")).agg(F.count(F.lit(1)).alias("n_days"))
-    p = pickups_from_trips(wh.clean)
+    p = pickups_from_facts(wh.stored_sums, wh.dim_time)
     trips = p.groupBy(kind(tc.date_of("_s")).alias("kind")).agg(F.sum("n").alias("n_services"))
     out = days.join(trips, "kind", "left").select(
         "kind", F.col("n_days").cast("long").alias("n_days"),

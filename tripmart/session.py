@@ -54,6 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """Where outputs that later sessions may find again are kept: the folder named by ``spark.checkpoint.dir``.
+
+    Where none is named, the session's own checkpoint folder, so only this session finds them.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` so later jobs see exactly the same rows.
 
