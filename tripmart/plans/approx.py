@@ -54,7 +54,7 @@ def approx_top_parishes(spark: SparkSession, base_dir: str, support: float = 0.0
     """
     wh = Warehouse.open(spark, base_dir, rules)
     names = wh.dim_location.select("location_id", "parish")
-    ends = (wh.endpoints.groupBy("location_id").agg(F.count(F.lit(1)).alias("n"))
+    ends = (wh.stored_sums.select("location_id", (F.col("n_services_initial") + F.col("n_services_final")).alias("n"))
             .join(names, "location_id").select("parish", "n"))
     est = count_min_estimates(ends, "parish", wh.dim_location.select("parish"))
     return est.where(F.col("estimate") >= F.lit(support) * F.col("total")).select(
