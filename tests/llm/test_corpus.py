@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from tokenizers import Tokenizer
 
 from tripmart.llm import brown_lm, exact_dedup, jaccard_join, license_scan, neighbours, packing, perplexity, pieces
 from tripmart.llm import range_coder, token_files, url_filter
@@ -31,7 +32,8 @@ def rows() -> list[tuple]:
     """Made-up documents: nulls, blanks, short and long texts, exact and near copies, a repeated row."""
     rng = random.Random(5)
     vocabulary = ["Ré", "the", "and", "of", *("".join(rng.choices("abcdeé", k=rng.randint(2, 7))) for _ in range(400))]
-    texts = [None, "", "  \n", "one", "one two", "One\ttwo", "漢字\u3000かな 漢字", "x" * 50_000]
+    texts = [None, "", "  \n", "one", "one two", "One\ttwo", "漢字\u3000かな 漢字", "x" * 50_000,
+             "a <|endoftext|>b"]
     base = [rng.choices(vocabulary, k=n) for n in (12, 40, 90, 300, 2000) for _ in range(6)]
     for b in base:
         texts.append(" ".join(b))
@@ -91,7 +93,7 @@ def test_similar_documents_match_brute_force(docs, no_docs, rows):
 
 
 def test_packing_places_every_token_once(docs, no_docs, rows):
-    tokenizer = Encoder(tokenizer_path(packing.TOKENIZER)).tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_path(packing.TOKENIZER))
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t, *_ in rows}
     out = packing.pack(docs, tokenizer_path(packing.TOKENIZER), capacity=256).toPandas()
     for r in out.itertuples():
@@ -115,7 +117,8 @@ def test_pieces_of_texts_encode_like_whole_texts():
         for s in slices(pa.array(texts)):
             ids, counts = encoder.encode(s, 0)
             got += [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
-        assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
+        own = Tokenizer.from_file(tokenizer_path(name))
+        assert got == [own.encode(t, add_special_tokens=False).ids + [0] for t in texts]
 
 
 def test_range_coder_round_trips_and_checks():
@@ -131,7 +134,7 @@ def test_range_coder_round_trips_and_checks():
 def test_token_files_hold_the_documents_in_order(spark, docs, rows, tmp_path):
     path = tokenizer_path(token_files.TOKENIZER)
     token_files.write_token_files(docs, str(tmp_path / "ids"), path)
-    tokenizer, start = Encoder(path).tokenizer, 0
+    tokenizer, start = Tokenizer.from_file(path), 0
     got = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()
     for r, (i, t, *_) in zip(got, sorted(rows, key=lambda x: x[0]), strict=True):
         ids = tokenizer.encode(t or "", add_special_tokens=False).ids + [0]
@@ -247,3 +250,15 @@ def test_copies_without_ids_take_no_other_text_along(spark):
     docs = spark.createDataFrame([(1, texts[0]), (None, near), (None, texts[1]), (5, texts[2]), (5, near)], docs.schema)
     got = jaccard_join.drop_near_copies(docs).collect()
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, texts[1]), (1, texts[0]), (5, texts[2])]
+
+
+def test_columns_of_any_name_survive_dropping(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    names = ["_h", "_row", "_block", "_key", "_hit", "_w0", "_lang", "_probe_hash", "text_", "n"]
+    rows = [(i, "en", t, *range(i, i + len(names))) for i, t in enumerate([text, text, text + " more", "other words"])]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, " + ", ".join(f"{c} long" for c in names))
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    for kept, left in ((exact_dedup.drop_exact_copies(docs), (0, 2, 3)), (jaccard_join.drop_near_copies(docs), (0, 3)),
+                       (perplexity.keep_good(docs, labels.limit(0)), (0, 1, 2, 3))):
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == [rows[i] for i in left]

@@ -28,14 +28,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Ids of whole texts by the tokenizer file at ``path``, without special tokens."""
+    """Ids of whole texts by the tokenizer file at ``path``, with no special tokens added.
+
+    A special token that stands in a text gets its own id, as the tokenizer itself gives it.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self._forget()
 
     def _forget(self) -> None:

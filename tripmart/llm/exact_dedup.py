@@ -160,9 +160,9 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Each row is judged by its own text, also where ids are missing or shared.
     """
-    rows = with_row_keys(docs, id_col)
-    verdict = stored(exact_duplicates(rows, "_row", text_col), "copies")
-    return drop_listed(rows, "_row", verdict.filter("NOT kept"), "doc_id").drop("_row")
+    rows, key = with_row_keys(docs, id_col)
+    verdict = stored(exact_duplicates(rows, key, text_col), "copies")
+    return drop_listed(rows, key, verdict.filter("NOT kept"), "doc_id").drop(key)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

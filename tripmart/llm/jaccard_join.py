@@ -392,9 +392,9 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Each row is judged by its own text, also where ids are missing or shared.
     """
-    rows = with_row_keys(docs, id_col)
-    groups = stored(near_duplicates(rows, "_row", text_col), "near")
-    return drop_listed(rows, "_row", groups.filter("NOT doc_id <=> component_id"), "doc_id").drop("_row")
+    rows, key = with_row_keys(docs, id_col)
+    groups = stored(near_duplicates(rows, key, text_col), "near")
+    return drop_listed(rows, key, groups.filter("NOT doc_id <=> component_id"), "doc_id").drop(key)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
