@@ -262,3 +262,24 @@ def test_columns_of_any_name_survive_dropping(spark):
                        (perplexity.keep_good(docs, labels.limit(0)), (0, 1, 2, 3))):
         assert kept.columns == docs.columns
         assert sorted(map(tuple, kept.collect())) == [rows[i] for i in left]
+
+
+def test_many_changed_copies_of_one_text_match_brute_force(spark):
+    rng = random.Random(1)
+    base = [f"w{rng.randrange(9999)}" for _ in range(200)]
+    texts = []
+    for _ in range(300):  # up to seven words of one made-up text are replaced, so only some copies link
+        c = list(base)
+        for _ in range(rng.choice([1, 2, 4, 5, 6, 7])):
+            c[rng.randrange(200)] = f"x{rng.randrange(10**9)}"
+        texts.append(c)
+    sets = [{tuple(c[k:k + 5]) for k in range(196)} for c in texts]
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if group[a] != group[b] and 100 * len(x & y) >= 75 * len(x | y):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs.repartition(8)).collect()}
+    assert [got[i] for i in range(len(texts))] == group

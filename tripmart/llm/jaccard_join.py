@@ -35,6 +35,9 @@ KEYS_TOGETHER = 1 << 20
 SMALL_SET = 64
 # Members of a group that one task compares by their sketches; larger groups are cut into blocks.
 CELL_SETS = 2048
+# Candidates that a set first proposes in each such block, nearest sketches first, and how fast that number grows.
+PROPOSED = 2
+MORE_PROPOSED = 16
 
 
 def shingle_sets(s: Slice, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -239,9 +242,10 @@ def _may_link(percent: int):
     return run
 
 
-def _near_sketches(percent: int):
+def _near_sketches(percent: int, most: int):
     """Unconnected members of one group whose sketches allow them to be similar.
 
+    Each member proposes the ``most`` nearest ones; ``more`` tells whether that left pairs out.
     Sketches of twice the length are folded, so any two sets of similar size can be compared.
     """
 
@@ -250,7 +254,7 @@ def _near_sketches(percent: int):
         sketches = table["sketch"].to_pylist()
         length = np.array([len(x) for x in sketches])
         bound = size * (100 - percent)
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         for n in np.unique(length):
             low, high = np.flatnonzero(length == n), np.flatnonzero(length == 2 * n)
             bits = [np.frombuffer(b"".join(sketches[i] for i in part), np.uint64)
@@ -268,10 +272,14 @@ def _near_sketches(percent: int):
                 a, b = i[x], other[y]
                 ok = (label[a] != label[b]) & ((side[a] != side[b]) | (side[a] == 0))
                 ok &= np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
-                found.append(np.stack([ids[a[ok]], ids[b[ok]]], axis=1))
-        pairs = np.concatenate(found)
-        pairs = np.unique(np.sort(pairs, axis=1), axis=0)
-        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+                found.append(np.stack([np.minimum(a, b)[ok], np.maximum(a, b)[ok], apart[x, y][ok]], axis=1))
+        a, b, apart = np.unique(np.concatenate(found), axis=0).T
+        one, pair = np.append(a, b), np.tile(np.arange(len(a)), 2)
+        order = np.lexsort((pair, apart[pair], one))
+        first = np.searchsorted(one[order], one[order])
+        chosen = np.unique(pair[order[np.arange(len(order)) - first < most]])
+        return pa.table({"a": ids[a[chosen]], "b": ids[b[chosen]],
+                         "more": np.full(len(chosen), len(chosen) < len(a))})
     return run
 
 
@@ -295,11 +303,13 @@ def _verify(percent: int):
 def linked_sets(docs: DataFrame, info: DataFrame, width: int, percent: int) -> DataFrame:
     """``(node, label)``: for each set with a similar one, the smallest set id it reaches by links.
 
-    Members of a group are first compared with the group's first member, which
-    connects most copies. Members that are connected need no comparison; all
-    others of the group are compared by their sketches, and what those cannot
-    rule out is verified on the whole sets. So no link between components is
-    lost, and no group is expanded into all its pairs.
+    Each set is first compared with at most two others, the smallest and the
+    largest of the first members of its groups, which connects most copies
+    however many groups they share. Members that are connected need no
+    comparison; all others of a group are compared by their sketches, and the
+    nearest that those cannot rule out are verified on the whole sets. This is
+    repeated with more candidates for each set until none was left out. So no
+    link between components is lost, and no group is expanded into all its pairs.
     """
     common = (info.select(F.inline("common")).groupBy("shingle").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
@@ -331,31 +341,43 @@ def linked_sets(docs: DataFrame, info: DataFrame, width: int, percent: int) -> D
                       .mapInArrow(_verify(percent), "a long, b long").distinct(), "links")
 
     fits = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
+    hub = F.struct("hub", "hub_size")
     stars = (members.filter((F.col("id") != F.col("hub")) & fits)
-             .select(F.col("hub").alias("a"), F.col("id").alias("b"), F.col("hub_size").alias("size_a"),
-                     F.col("size").alias("size_b")).distinct()
+             .groupBy("id", "size").agg(F.array_distinct(F.array(F.min(hub), F.max(hub))).alias("hubs"))
+             .select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.inline("hubs"))
+             .withColumnsRenamed({"hub": "a", "hub_size": "size_a"})
              .join(sketches.select(F.col("set_id").alias("a"), F.col("sketch").alias("x")), "a")
              .join(sketches.select(F.col("set_id").alias("b"), F.col("sketch").alias("y")), "b")
              .mapInArrow(_may_link(percent), "a long, b long"))
     links = verified(stars)
-    labels = components(links).withColumnRenamed("node", "id")
     # groups with the same first member overlap widely, so they are compared as one
-    joined = members.select(F.col("hub").alias("group"), "id", "size").distinct()
-    labelled = stored(joined.join(labels, "id", "left")
-                      .withColumn("label", F.coalesce("label", "id")), "members")
-    open_groups = (labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                                 F.count(F.lit(1)).alias("n"))
-                   .filter("low <> high").select("group", F.ceil(F.col("n") / CELL_SETS).alias("cuts")))
+    open_members = members.select(F.col("hub").alias("group"), "id", "size").distinct()
     block = F.pmod(F.xxhash64("id"), F.col("cuts"))
-    cells = (labelled.join(open_groups, "group").withColumn("block", block)
-             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
-             .select("group", "id", "size", "label", F.least("block", "with").alias("row"),
-                     F.greatest("block", "with").alias("col"),
-                     F.when(F.col("block") == F.col("with"), 0).when(F.col("block") < F.col("with"), 1)
-                     .otherwise(2).alias("side"))
-             .join(sketches.withColumnRenamed("set_id", "id"), "id"))
-    near = cells.groupBy("group", "row", "col").applyInArrow(_near_sketches(percent), "a long, b long")
-    return components(links.unionByName(verified(near)))
+    most, more = PROPOSED, True
+    while more:
+        labelled = stored(open_members.join(components(links).withColumnRenamed("node", "id"), "id", "left")
+                          .withColumn("label", F.coalesce("label", "id")), "members")
+        open_groups = (labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                                     F.count(F.lit(1)).alias("n"))
+                       .filter("low <> high").select("group", F.ceil(F.col("n") / CELL_SETS).alias("cuts")))
+        cells = (labelled.join(open_groups, "group").withColumn("block", block)
+                 .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
+                 .select("group", "id", "size", "label", F.least("block", "with").alias("row"),
+                         F.greatest("block", "with").alias("col"),
+                         F.when(F.col("block") == F.col("with"), 0).when(F.col("block") < F.col("with"), 1)
+                         .otherwise(2).alias("side"))
+                 .join(sketches.withColumnRenamed("set_id", "id"), "id"))
+        near = stored(cells.groupBy("group", "row", "col").applyInArrow(
+            _near_sketches(percent, most), "a long, b long, more boolean"), "near")
+        links = links.unionByName(verified(near.select("a", "b")))
+        # groups in which every candidate was verified are settled
+        unsettled = near.filter("more").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        more = not unsettled.isEmpty()
+        most *= MORE_PROPOSED
+        if more:
+            groups_left = labelled.join(unsettled, "id", "left_semi").select("group").distinct()
+            open_members = labelled.join(groups_left, "group", "left_semi").select("group", "id", "size")
+    return components(links)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH,
