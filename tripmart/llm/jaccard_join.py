@@ -273,7 +273,9 @@ def _near_sketches(percent: int, most: int):
                 ok = (label[a] != label[b]) & ((side[a] != side[b]) | (side[a] == 0))
                 ok &= np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
                 found.append(np.stack([np.minimum(a, b)[ok], np.maximum(a, b)[ok], apart[x, y][ok]], axis=1))
-        a, b, apart = np.unique(np.concatenate(found), axis=0).T
+        a, b, apart = np.concatenate(found).T
+        once = np.unique(a * len(ids) + b, return_index=True)[1]
+        a, b, apart = a[once], b[once], apart[once]
         one, pair = np.append(a, b), np.tile(np.arange(len(a)), 2)
         order = np.lexsort((pair, apart[pair], one))
         first = np.searchsorted(one[order], one[order])
