@@ -79,6 +79,13 @@ def test_index_matches_brute_force(spark, cell_deg):
     assert all(r["q_in_area"] is None and r["q_stand_id"] is None for r in missing)
 
 
+def test_cells_hold_few_edges(spark, data_root):
+    zones = spark.read.parquet(f"{data_root}/sf0.001/zones.parquet").where("district = 'PORTO'")
+    cells = build_index(zones, None, 0.01, 100.0).cells
+    edges = "aggregate(zones, 0, (n, z) -> n + size(z.edges))"
+    assert cells.agg(F.expr(f"avg({edges})")).first()[0] < 5
+
+
 def test_a_busy_cell_is_split_without_broadcast(spark):
     pts = probe_points() + [pt(0.5 + i * 1e-6, 0.5) for i in range(1000)]
     points = points_df(spark, pts)
