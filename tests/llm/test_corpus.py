@@ -240,6 +240,21 @@ def test_shouting_and_stutter_are_rejected(spark):
     assert {(r.doc_id, r.text) for r in left} == {(None, good[1][2]), (7000, good[3][2])}
 
 
+def test_every_trusted_document_teaches_the_model(spark):
+    rng = random.Random(2)
+
+    def text(style):  # made-up words, all of one style
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) + style for _ in range(300))
+
+    styles = ["A" * upper + "1" * digit for upper in range(4) for digit in range(4) if upper or digit]
+    trusted = [(i, "en", text("")) for i in range(40)] + [(100 + i, "en", text(s)) for i, s in enumerate(styles)]
+    docs = spark.createDataFrame(trusted + [(200 + i, "en", text(s)) for i, s in enumerate(styles)],
+                                 "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i, *_ in trusted], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.perplexity for r in perplexity.judge_quality(docs, labels).collect()}
+    assert max(got[200 + i] for i in range(len(styles))) < 3
+
+
 def test_copies_without_ids_take_no_other_text_along(spark):
     texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
     near = texts[0] + " more"
