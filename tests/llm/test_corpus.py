@@ -178,6 +178,22 @@ def test_language_model_scores(docs, no_docs, rows):
     assert brown_lm.score_documents(no_docs).count() == 0
 
 
+def test_rare_words_have_classes_of_their_own(spark):
+    # made-up texts: q words and z words take turns, half of them are rare, and all end alike
+    rng = random.Random(4)
+    lines = [[f"{'qz'[k % 2]}{rng.choice([rng.randrange(50), rng.randrange(100, 10**6)])}a" for k in range(40)]
+             for _ in range(1500)]
+    rare = [[w for line in lines[:20] for w in line if w[0] == side and len(w) > 4][:150] for side in "qz"]
+    turns = [w for pair in zip(*rare) for w in pair]
+    good, bad = [i for i in range(10**6, 10**6 + 100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]  # not learnt from
+    docs = spark.createDataFrame([*enumerate(map(" ".join, lines)), (good, " ".join(turns)), (bad, " ".join(sorted(turns)))],
+                                 "doc_id long, text string")
+    scores = [{r.doc_id: (r.n_known, r.base_score, r.score) for r in brown_lm.score_documents(docs, held_counts=held).collect()}
+              for held in (brown_lm.HELD_COUNTS, 50)]
+    assert all(np.allclose(scores[0][i], scores[1][i]) for i in scores[0])
+    assert scores[0][good][2] > scores[0][bad][2] + 20
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centre = rng.standard_normal((30, 16))
