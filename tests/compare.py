@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 
+import duckdb
 import pandas as pd
 
 
@@ -38,3 +40,12 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, key: list[str],
                     assert math.isclose(a, b, rel_tol=rel, abs_tol=abs_), (k, c, a, b)
             else:
                 assert a == b, (k, c, a, b)
+
+
+def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every table under ``base_dir`` as a view of its name."""
+    con = duckdb.connect()
+    for f in sorted(os.listdir(base_dir)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{base_dir}/{f}')")
+    return con

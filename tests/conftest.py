@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -32,12 +31,3 @@ def spark(tmp_path_factory) -> SparkSession:
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
     s.stop()
-
-
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table under ``base_dir`` as a view of its name."""
-    con = duckdb.connect()
-    for f in sorted(os.listdir(base_dir)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{base_dir}/{f}')")
-    return con

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck
+from compare import duck
 from tripmart.plans import cleaning, dimensions, quality
 
 CASES = [
