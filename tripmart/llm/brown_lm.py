@@ -145,7 +145,7 @@ def cluster(pairs: DataFrame, n_words: int, n_classes: int = CLASSES,
         sums = []
         for word, neighbour in (("a", "b"), ("b", "a")):
             found = (pairs.join(names.withColumnRenamed("unit", neighbour), neighbour)
-                     .groupBy(word, "class").agg(F.sum("n").alias("n")).toPandas())
+                     .groupBy(word, "class").agg(F.sum("n").alias("n")).toArrow().to_pandas())
             matrix = np.zeros((size, n_classes + _KINDS))
             matrix[found[word], found["class"]] = found["n"]
             sums.append(matrix)
@@ -289,7 +289,8 @@ def _score(shared):
 def word_classes(training: DataFrame, counts: DataFrame) -> DataFrame:
     """``word, n, class`` of every word in ``training(text)``, whose ``counts(word, n)`` are given."""
     spark = training.sparkSession
-    top = counts.filter(F.col("word") != int(_END)).orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).toPandas()
+    top = (counts.filter(F.col("word") != int(_END)).orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS)
+           .toArrow().to_pandas())
     top = top.iloc[np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))]
     clustered = top["word"].to_numpy(np.int64).view(np.uint64)
     pairs = stored(training.mapInArrow(_count_pairs(clustered), "a int, b int, n long")
@@ -326,7 +327,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     norm = total + ADDED * (types + 1)
     known = word_classes(training, counts)
-    top = known.orderBy(F.desc("n"), "word").limit(held_counts).toPandas()
+    top = known.orderBy(F.desc("n"), "word").limit(held_counts).toArrow().to_pandas()
     top = top.iloc[np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))]
     held, held_classes = top["word"].to_numpy(np.int64).view(np.uint64), top["class"].to_numpy(np.int64)
 

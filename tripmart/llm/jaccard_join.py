@@ -314,7 +314,7 @@ def linked_sets(docs: DataFrame, info: DataFrame, width: int, percent: int) -> D
     link between components is lost, and no group is expanded into all its pairs.
     """
     common = (info.select(F.inline("common")).groupBy("shingle").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
+              .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow().to_pandas())
     shingle = common["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingle)
     owners = max(MIN_OWNERS, -(-info.count() // OWNER_DOCS))
