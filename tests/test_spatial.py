@@ -86,6 +86,15 @@ def test_cells_hold_few_edges(spark, data_root):
     assert cells.agg(F.expr(f"avg({edges})")).first()[0] < 5
 
 
+def test_a_filter_does_not_place_points_again(spark, capsys):
+    stands = spark.createDataFrame(
+        [(s, {"lon": x, "lat": y}) for s, x, y in STANDS], "stand_id bigint, location struct<lon:double,lat:double>")
+    index = build_index(zones_df(spark), stands, 0.02, 100.0)
+    near = index.lookup(points_df(spark, probe_points()), "p", "q_").where("q_stand_id IS NOT NULL")
+    near.select("pid", "q_stand_id").explain()
+    assert capsys.readouterr().out.count("ASIN(") == 1
+
+
 def test_a_busy_cell_is_split_without_broadcast(spark):
     pts = probe_points() + [pt(0.5 + i * 1e-6, 0.5) for i in range(1000)]
     points = points_df(spark, pts)
