@@ -69,6 +69,13 @@ def test_partners_match_comparing_all_pairs(spark):
     assert fleet.count_partners(pair).count() == 2 and fleet.count_partners(pair, max_seconds=599).count() == 0
 
 
+def test_few_trips_are_sent_to_several_cells(spark):
+    rng = random.Random(4)
+    trips = [(i, 1, rng.randrange(10**6), 0, *[(rng.uniform(-9, -8), rng.uniform(41, 42)) for _ in range(2)]) for i in range(3000)]
+    sent = fleet.trips_in_cells(spark.createDataFrame(trips, TRIPS), 600, 1000.0)
+    assert sent.where("own").count() == 3000 and sent.count() < 4 * 3000
+
+
 def test_whole_trip_table(spark, data_root):
     base = f"{data_root}/sf0.001"
     kept = [tuple(r) for r in Warehouse.open(spark, base).clean.select(

@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.config import EARTH_RADIUS_M, Rules
 from tripmart.functions import timecols as tc
-from tripmart.functions.geo import haversine_m
-from tripmart.operators.skew import split_busy
+from tripmart.llm.store import stored
 from tripmart.plans.base import Warehouse
-from tripmart.session import materialize
+from tripmart.session import broadcast_if_small
 
 # Two trips could share a taxi when they start at most so far apart in time ...
 SHARE_SECONDS = 600
 # ... and both start and end at most so far apart in place.
 SHARE_METRES = 1000.0
-# Side of a cell in the search for such trips, as a multiple of the limits.
-CELL_LIMITS = 3
+# Side of a cell in the search for such trips, as a multiple of the distance limit, and how long a cell lasts, as a
+# multiple of the time limit. Large cells send few trips to more than one.
+CELL_LIMITS = 8
+CELL_TIMES = 36
 # Trips of one cell that a task compares with the trips around it; busier cells are split.
-CELL_TRIPS = 2000
+CELL_TRIPS = 50_000
+# What names a cell: its time, and its column and row at both ends.
+CELL = ("time", "x0", "y0", "x1", "y1")
+# Pairs of trips compared at once.
+PAIRS = 1_000_000
 
 
 def occupied_spans(trips: DataFrame) -> DataFrame:
@@ -72,40 +80,116 @@ def _cells(value: Column, reach: Column, side: float, around: int | None = None)
     return cells if around is None else F.array_distinct(F.transform(cells, lambda c: F.pmod(c, F.lit(around))))
 
 
-def count_partners(trips: DataFrame, max_seconds: int = SHARE_SECONDS, max_metres: float = SHARE_METRES,
-                   cell_trips: int = CELL_TRIPS) -> DataFrame:
-    """``trip_id, n_partners``: how many other trips start and end close by at about the same time.
-
-    Trips meet in cells of start time, start place and end place. Each trip
-    stands in one cell and is sent to every cell within its reach, so it meets
-    each possible partner once. A cell with more than ``cell_trips`` trips is
-    split: its own trips are dealt out, and those within reach go to every part.
-    Pairs are only counted, never stored.
+def _partners_in_order(max_seconds: int, max_metres: float):
+    """Counter of partners for trips that arrive sorted by cell, part and start time."""
+    names = [*CELL, "part", "initial_ts", "trip_id", "own", "lon0", "lat0", "lon1", "lat1"]
+    reach = math.sin(min(max_metres / (2 * EARTH_RADIUS_M), math.pi / 2)) ** 2 * (1 + 1e-9) + 1e-18
+
+    def far(rows: dict, a: np.ndarray, b: np.ndarray, end: int) -> np.ndarray:
+        """Haversine term of the trips' distance at one end."""
+        lat, lon = np.radians(rows[f"lat{end}"]), np.radians(rows[f"lon{end}"])
+        cos = np.cos(lat)
+        return np.sin((lat[b] - lat[a]) / 2) ** 2 + cos[a] * cos[b] * np.sin((lon[b] - lon[a]) / 2) ** 2
+
+    def count(rows: dict, first: int, last: int) -> pa.RecordBatch:
+        """Partners among ``rows`` of the own trips from ``first`` up to ``last``."""
+        ts = rows["initial_ts"]
+        new = np.append(0, np.any([np.diff(rows[c]) != 0 for c in (*CELL, "part")], axis=0))
+        place = np.cumsum(new) * (np.ptp(ts) + max_seconds + 1) + (ts - ts.min())
+        own = first + np.flatnonzero(rows["own"][first:last])
+        low = np.searchsorted(place, place[own] - max_seconds, "left")
+        size = np.searchsorted(place, place[own] + max_seconds, "right") - low
+        ends, found = np.cumsum(size), np.zeros(len(own), "int64")
+        start = 0
+        while start < len(own):
+            done = ends[start] - size[start]
+            stop = max(start + 1, int(np.searchsorted(ends, done + PAIRS, "right")))
+            n = size[start:stop]
+            who = np.repeat(np.arange(start, stop), n)
+            b = np.arange(len(who)) + np.repeat(low[start:stop] - (np.cumsum(n) - n), n)
+            a = own[who]
+            close = np.abs(rows["lat0"][a] - rows["lat0"][b]) <= math.degrees(max_metres / EARTH_RADIUS_M) * 1.001
+            close &= rows["trip_id"][a] != rows["trip_id"][b]
+            who, a, b = who[close], a[close], b[close]
+            for end in (0, 1):
+                term = far(rows, a, b, end)
+                near = term <= reach
+                who, a, b, term = who[near], a[near], b[near], term[near]
+                near = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(term, 1.0))) <= max_metres
+                who, a, b = who[near], a[near], b[near]
+            found += np.bincount(who, minlength=len(own))
+            start = stop
+        some = found > 0
+        return pa.RecordBatch.from_arrays([pa.array(rows["trip_id"][own][some]), pa.array(found[some])],
+                                          names=["trip_id", "n_partners"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counted = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in names}
+            if held is not None:
+                rows = {c: np.concatenate([held[c], rows[c]]) for c in names}
+            # trips that later rows may still join wait, and keep the trips within their reach
+            ts = rows["initial_ts"]
+            same = np.all([rows[c] == rows[c][-1] for c in (*CELL, "part")], axis=0)
+            waiting = int(np.argmax(same & (ts >= ts[-1] - max_seconds)))
+            kept = int(np.argmax(same & (ts >= ts[waiting] - max_seconds)))
+            if waiting > counted:
+                yield count(rows, counted, waiting)
+            held, counted = {c: v[kept:] for c, v in rows.items()}, max(waiting, counted) - kept
+        if held is not None:
+            yield count(held, counted, len(held["part"]))
+
+    return run
+
+
+def trips_in_cells(trips: DataFrame, max_seconds: int, max_metres: float, cell_trips: int = CELL_TRIPS) -> DataFrame:
+    """A row for each trip and each cell within its reach; ``own`` marks the one cell and part it is counted in.
+
+    A cell with more than ``cell_trips`` trips is split: its own trips are dealt
+    out, and all go to every part.
     """
     # a little wider than the limit, so that rounding loses no partner
     degrees = math.degrees(max_metres / EARTH_RADIUS_M) * 1.001 + 1e-9
     around = max(1, int(360 / (CELL_LIMITS * degrees)))
     side = 360 / around
-    times = max(1, CELL_LIMITS * max_seconds)
-    trips = materialize(trips.select("trip_id", "initial_ts", "initial_point", "final_point"))
-    home, sent, keys = trips, trips, ["time"]
-    home = home.withColumn("time", F.floor(F.col("initial_ts") / times))
-    sent = sent.withColumn("time", F.explode(_cells(F.col("initial_ts"), F.lit(max_seconds), times)))
-    for end in ("initial", "final"):
-        lon, lat = F.col(f"{end}_point.lon"), F.col(f"{end}_point.lat")
+    times = max(1, CELL_TIMES * max_seconds)
+    ends = {f"{axis}{i}": F.col(f"{end}_point.{axis}") for i, end in enumerate(("initial", "final")) for axis in ("lon", "lat")}
+    trips = stored(trips.select("trip_id", "initial_ts", *[v.alias(k) for k, v in ends.items()]).dropna(), "shared-trips")
+    home = [F.floor(F.col("initial_ts") / times)]
+    sent = trips.withColumn("time", F.explode(_cells(F.col("initial_ts"), F.lit(max_seconds), times)))
+    for i in (0, 1):
+        lon, lat = F.col(f"lon{i}"), F.col(f"lat{i}")
         # meridians draw together towards the poles
         wide = F.least(F.lit(180.0), degrees / F.cos(F.radians(F.least(F.abs(lat) + degrees, F.lit(89.9)))))
-        home = home.withColumns({f"{end}_x": F.pmod(F.floor(lon / side), F.lit(around)), f"{end}_y": F.floor(lat / side)})
-        sent = (sent.withColumn(f"{end}_x", F.explode(_cells(lon, wide, side, around)))
-                .withColumn(f"{end}_y", F.explode(_cells(lat, F.lit(degrees), side))))
-        keys += [f"{end}_x", f"{end}_y"]
-    sent = sent.select(*keys, *[F.col(c).alias(f"other_{c}") for c in trips.columns])
-    home, sent = split_busy(home, sent, keys, cell_trips)
-    near = [haversine_m(f"{end}_point", f"other_{end}_point") <= max_metres for end in ("initial", "final")]
-    return (home.join(sent, [*keys, "_part"])
-            .where((F.col("trip_id") != F.col("other_trip_id"))
-                   & (F.abs(F.col("initial_ts") - F.col("other_initial_ts")) <= max_seconds))
-            .where(near[0] & near[1]).groupBy("trip_id").agg(F.count(F.lit(1)).alias("n_partners")))
+        home += [F.pmod(F.floor(lon / side), F.lit(around)), F.floor(lat / side)]
+        sent = (sent.withColumn(f"x{i}", F.explode(_cells(lon, wide, side, around)))
+                .withColumn(f"y{i}", F.explode(_cells(lat, F.lit(degrees), side))))
+    home = F.struct(*[h.alias(c) for h, c in zip(home, CELL)])
+    busy = broadcast_if_small(trips.groupBy(home.alias("at")).count().where(F.col("count") > cell_trips).select(
+        "at.*", F.ceil(F.col("count") / cell_trips).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    dealt = (sent.withColumn("home", F.struct(*CELL) == home).join(busy, [*CELL], "left")
+             .withColumn("mine", F.pmod(F.xxhash64("trip_id"), parts))
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))))
+    return dealt.select(*CELL, "part", "initial_ts", "trip_id", (F.col("home") & (F.col("mine") == F.col("part"))).alias("own"), *ends)
+
+
+def count_partners(trips: DataFrame, max_seconds: int = SHARE_SECONDS, max_metres: float = SHARE_METRES,
+                   cell_trips: int = CELL_TRIPS) -> DataFrame:
+    """``trip_id, n_partners``: how many other trips start and end close by at about the same time.
+
+    Trips, one row each, meet in cells of start time, start place and end place.
+    Each trip has a cell of its own and is sent to every other within its reach, so it
+    finds all its partners in its own cell. There trips are sorted by start time
+    and compared with those just before and after, so a task holds only these.
+    Pairs are only counted, never stored.
+    """
+    return (trips_in_cells(trips, max_seconds, max_metres, cell_trips)
+            .repartition(*CELL, "part").sortWithinPartitions(*CELL, "part", "initial_ts")
+            .mapInArrow(_partners_in_order(max_seconds, max_metres), "trip_id long, n_partners long"))
 
 
 def shareable_trips(spark: SparkSession, base_dir: str, max_seconds: int = SHARE_SECONDS,
