@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from tripmart.plans import models
+import pytest
+
+from tripmart.plans import activity, models
 from tripmart.plans.base import Warehouse
 
 
+@pytest.mark.parametrize("query", [
+    activity.od_hourly_profile], ids=lambda q: q.__name__)
+def test_a_query_reads_the_trips_once(spark, data_root, capsys, query):
+    query(spark, f"{data_root}/sf0.001").explain()
+    assert capsys.readouterr().out.count("/trips.parquet") <= 1
+
+
 def test_duration_features_read_the_trips_once(spark, data_root, capsys):
     models.duration_features(Warehouse.open(spark, f"{data_root}/sf0.001")).explain()
     assert capsys.readouterr().out.count("/trips.parquet") == 1

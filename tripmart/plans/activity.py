@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.config import OUTSIDE, Rules
 from tripmart.functions import timecols as tc
 from tripmart.plans.base import Warehouse
-from tripmart.session import broadcast_if_small
+from tripmart.session import broadcast_if_small, materialize
 
 
 def _names(wh: Warehouse, prefix: str = "") -> DataFrame:
@@ -169,9 +169,10 @@ def busiest_hours_per_parish(spark: SparkSession, base_dir: str, k: int = 3,
 def od_hourly_profile(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Kept trips between parishes by UTC pickup hour of day, with the trips going the other way."""
     wh = Warehouse.open(spark, base_dir, rules)
-    counts = wh.with_locations(wh.clean).groupBy(
+    # both directions read the counts, so the trips are placed for them only once
+    counts = materialize(wh.with_locations(wh.clean).groupBy(
         "i_location_id", "f_location_id", tc.hour_of_day("initial_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n")))
     named = counts.join(_names(wh, "i_"), "i_location_id").join(_names(wh, "f_"), "f_location_id")
     pair = ["origin_municipality", "origin_parish", "dest_municipality", "dest_parish"]
     there = named.select(F.col("i_municipality").alias(pair[0]), F.col("i_parish").alias(pair[1]),
