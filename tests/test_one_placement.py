@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tripmart.plans import activity, models
+from tripmart.plans import activity, hotspots, models, taxis
 from tripmart.plans.base import Warehouse
 
 
 @pytest.mark.parametrize("query", [
-    activity.od_hourly_profile], ids=lambda q: q.__name__)
+    activity.od_hourly_profile, taxis.taxi_shifts, taxis.taxi_next_trip, hotspots.taxi_idle_hotspots], ids=lambda q: q.__name__)
 def test_a_query_reads_the_trips_once(spark, data_root, capsys, query):
     query(spark, f"{data_root}/sf0.001").explain()
     assert capsys.readouterr().out.count("/trips.parquet") <= 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.config import Rules
 from tripmart.functions import timecols as tc
+from tripmart.llm.store import stored
 from tripmart.plans.base import Warehouse
 from tripmart.plans.taxis import BUCKET_S, SHIFT_BREAK_S
 from tripmart.session import broadcast_if_small, materialize
@@ -23,8 +24,9 @@ def waits(trips: DataFrame, longest_s: int = SHIFT_BREAK_S, bucket_s: int = BUCK
     pickup. Overlaps and breaks beyond ``longest_s`` are no waits. Trips are
     ordered within hours of a taxi; what earlier hours hand on is one row each.
     """
-    t = trips.select("license", "trip_id", "initial_ts", F.floor(F.col("initial_ts") / bucket_s).alias("bucket"), F.struct(
-        F.col("final_ts").alias("from_s"), "trip_id", F.col("final_point").alias("point")).alias("end"))
+    # read twice below, so stored: the trips are cleaned and placed only once
+    t = stored(trips.select("license", "trip_id", "initial_ts", F.floor(F.col("initial_ts") / bucket_s).alias("bucket"), F.struct(
+        F.col("final_ts").alias("from_s"), "trip_id", F.col("final_point").alias("point")).alias("end")), "taxi-waits")
     before = Window.partitionBy("license", "bucket").orderBy("initial_ts", "trip_id").rowsBetween(
         Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("license").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

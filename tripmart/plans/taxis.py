@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 from tripmart.config import Rules
 from tripmart.functions import timecols as tc
 from tripmart.functions.geo import haversine_m
+from tripmart.llm.store import stored
 from tripmart.plans.base import Warehouse
 
 BUCKET_S = 3600
 SHIFT_BREAK_S = 14_400
 
 
-def _bucketed(clean: DataFrame, bucket_s: int) -> DataFrame:
-    return clean.select(
-        "license", "trip_id", "initial_ts", "final_ts", "initial_point", "final_point", "duration",
-    ).withColumn("b", F.floor(F.col("initial_ts") / F.lit(bucket_s)).cast("long"))
+def _bucketed(clean: DataFrame, bucket_s: int, *columns: str) -> DataFrame:
+    """Trips with their bucket, stored: they are read several times but cleaned and placed only once."""
+    return stored(clean.select("license", "trip_id", "initial_ts", "final_ts", *columns).withColumn(
+        "b", F.floor(F.col("initial_ts") / F.lit(bucket_s)).cast("long")), "taxi-trips")
 
 
 def next_trips(clean: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
     """Each kept trip with the same taxi's next trip in (initial_ts, trip_id) order."""
-    t = _bucketed(clean, bucket_s)
+    t = _bucketed(clean, bucket_s, "initial_point", "final_point")
     nxt = F.struct(F.col("initial_ts").alias("ts"), F.col("trip_id").alias("id"),
                    F.col("initial_point").alias("pt"))
     w_in = Window.partitionBy("license", "b").orderBy("initial_ts", "trip_id")
@@ -54,7 +55,7 @@ def shifts(clean: DataFrame, break_s: int = SHIFT_BREAK_S, bucket_s: int = BUCKE
     Kept trips last at least a minute, so the latest drop-off of the current
     shift is also the latest drop-off of all earlier trips of the taxi.
     """
-    t = _bucketed(clean, bucket_s)
+    t = _bucketed(clean, bucket_s, "duration")
     w_in = Window.partitionBy("license", "b").orderBy("initial_ts", "trip_id")
     before = w_in.rowsBetween(Window.unboundedPreceding, -1)
     w_b = Window.partitionBy("license").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
