@@ -187,13 +187,14 @@ def od_hourly_profile(spark: SparkSession, base_dir: str, rules: Rules = Rules()
 def stand_demand_gap(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Pickups against drop-offs of each stand by UTC hour of day, each in its own hour."""
     wh = Warehouse.open(spark, base_dir, rules)
-    trips = wh.with_locations(wh.clean)
-    ends = [trips.groupBy(F.col(f"{side}_location_id").alias("location_id"), tc.hour_of_day(ts).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n")).withColumn("end", F.lit(end))
-            for side, ts, end in (("i", "initial_ts", "pickup"), ("f", "final_ts", "dropoff"))]
-    used = ends[0].unionByName(ends[1]).groupBy("location_id", "hour").agg(
-        F.sum(F.when(F.col("end") == "pickup", F.col("n")).otherwise(0)).alias("n_pickups"),
-        F.sum(F.when(F.col("end") == "dropoff", F.col("n")).otherwise(0)).alias("n_dropoffs"))
+    # one pass over the trips, each giving a row for either end
+    ends = wh.with_locations(wh.clean).select(F.inline(F.array(*[
+        F.struct(F.col(f"{side}_location_id").alias("location_id"), tc.hour_of_day(ts).alias("hour"),
+                 F.lit(end).alias("end"))
+        for side, ts, end in (("i", "initial_ts", "pickup"), ("f", "final_ts", "dropoff"))])))
+    used = ends.groupBy("location_id", "hour").agg(
+        F.count_if(F.col("end") == "pickup").alias("n_pickups"),
+        F.count_if(F.col("end") == "dropoff").alias("n_dropoffs"))
     stands = wh.dim_location.where(F.col("stand_id").isNotNull()).select(
         "location_id", "stand_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     out = stands.join(used, ["location_id", "hour"], "left").select(
