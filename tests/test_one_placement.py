@@ -9,8 +9,8 @@ from tripmart.plans.base import Warehouse
 
 
 @pytest.mark.parametrize("query", [
-    activity.od_hourly_profile, activity.stand_demand_gap, taxis.taxi_shifts, taxis.taxi_next_trip,
-    hotspots.taxi_idle_hotspots], ids=lambda q: q.__name__)
+    taxis.taxi_shifts, taxis.taxi_utilisation, taxis.taxi_next_trip, activity.od_hourly_profile,
+    activity.stand_demand_gap, hotspots.taxi_idle_hotspots], ids=lambda q: q.__name__)
 def test_a_query_reads_the_trips_once(spark, data_root, capsys, query):
     query(spark, f"{data_root}/sf0.001").explain()
     assert capsys.readouterr().out.count("/trips.parquet") <= 1
