@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tripmart.plans import activity, hotspots, models, taxis
+from tripmart.plans import activity, hotspots, models, network, taxis
 from tripmart.plans.base import Warehouse
 
 
@@ -19,3 +19,9 @@ def test_a_query_reads_the_trips_once(spark, data_root, capsys, query):
 def test_duration_features_read_the_trips_once(spark, data_root, capsys):
     models.duration_features(Warehouse.open(spark, f"{data_root}/sf0.001")).explain()
     assert capsys.readouterr().out.count("/trips.parquet") == 1
+
+
+def test_the_flow_walk_does_not_read_the_trips(spark, data_root, capsys, monkeypatch):
+    monkeypatch.setattr(network, "flow_rank", lambda edges: edges.explain() or edges.selectExpr("src AS node", "w AS rank"))
+    network.parish_flow_rank(spark, f"{data_root}/sf0.001")
+    assert "/trips.parquet" not in capsys.readouterr().out

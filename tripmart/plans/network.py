@@ -115,7 +115,8 @@ def flow_rank(od: DataFrame, damping: float = DAMPING, tolerance: float = 1e-11,
 
 def parish_flow_rank(spark: SparkSession, base_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Parishes (the outside area too) ranked by importance in the flow of kept trips."""
-    od = od_counts(Warehouse.open(spark, base_dir, rules))
+    # the walk reads the counts many times; the trips are placed for them only once
+    od = materialize(od_counts(Warehouse.open(spark, base_dir, rules)))
     edges = od.select(
         F.struct(F.col("origin_municipality").alias("municipality"),
                  F.col("origin_parish").alias("parish")).alias("src"),
